@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 DATE_PATTERNS = ("yyyy-MM-dd", "d/M/yyyy", "M/d/yyyy", "dd-MMM-yy")
 
 
-def parse_date(col: Column | str) -> Column:
-    """Mixed-format text to DATE (NULL when no pattern yields a valid date)."""
+def parse_date(col: Column | str, month_first: bool = True) -> Column:
+    """Mixed-format text to DATE (NULL when no pattern yields a valid date).
+
+    ``month_first=False`` drops the month-first reading of slashed dates; type
+    inference uses that stricter form.
+    """
     s = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.coalesce(*[F.to_date(F.try_to_timestamp(s, F.lit(p))) for p in DATE_PATTERNS])
+    patterns = [p for p in DATE_PATTERNS if month_first or p != "M/d/yyyy"]
+    return F.coalesce(*[F.to_date(F.try_to_timestamp(s, F.lit(p))) for p in patterns])
 
 
 def to_day(col: Column | str) -> Column:
@@ -50,6 +55,9 @@ DUCK_PARSE_DATE = (
 )
 
 
-def duck_date(x: str) -> str:
+def duck_date(x: str, month_first: bool = True) -> str:
     """DuckDB expression parsing column ``x`` like :func:`parse_date`."""
-    return DUCK_PARSE_DATE.format(x=x)
+    sql = DUCK_PARSE_DATE.format(x=x)
+    if not month_first:
+        sql = sql.replace(f" try_strptime(trim({x}), '%m/%d/%Y')::DATE,", "")
+    return sql

@@ -15,7 +15,7 @@ ACTIVE_STATUS_WORDS = ("active", "valid", "approved", "yes", "1")
 ACTIVE_WARRANTY_WORDS = ("active", "valid", "yes", "1")
 
 # Plain decimal number text: optional sign, digits with optional thousands commas, optional fraction.
-NUMBER_PATTERN = r"^[+-]?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)?(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?((([0-9]{1,3}(,[0-9]{3})+)|[0-9]+)(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _c(col: Column | str) -> Column:
@@ -37,7 +37,7 @@ def clean_label(col: Column | str) -> Column:
 def parse_number(col: Column | str) -> Column:
     """Number text (sign, digits, optional thousands commas and decimals) to DOUBLE; else NULL."""
     s = F.trim(_c(col))
-    ok = s.rlike(NUMBER_PATTERN) & s.rlike("[0-9]")
+    ok = s.rlike(NUMBER_PATTERN)
     return F.when(ok, F.regexp_replace(s, ",", "").try_cast("double"))
 
 
@@ -48,8 +48,8 @@ def in_words(col: Column | str, words: tuple[str, ...]) -> Column:
 
 # DuckDB forms used by the SQL checks.
 def duck_number(x: str) -> str:
-    return (f"CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]{{1,3}}(,[0-9]{{3}})+|[0-9]+)?(\\.[0-9]+)?')"
-            f" AND regexp_matches(trim({x}), '[0-9]') THEN TRY_CAST(replace(trim({x}), ',', '') AS DOUBLE) END")
+    return (f"CASE WHEN regexp_full_match(trim({x}), '[+-]?((([0-9]{{1,3}}(,[0-9]{{3}})+)|[0-9]+)(\\.[0-9]*)?|\\.[0-9]+)')"
+            f" THEN TRY_CAST(replace(trim({x}), ',', '') AS DOUBLE) END")
 
 
 def duck_blank(x: str) -> str:

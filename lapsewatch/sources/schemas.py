@@ -107,3 +107,37 @@ EVENT_DATES: dict[str, str] = {
     "service_tickets": "ticket_date",
     "credit_snapshots": "as_of_date",
 }
+
+# Column roles of each source, in column order ("other" for unmapped columns).
+ROLES: dict[str, dict[str, str]] = {
+    "invoice_lines": {
+        "invoice_id": "other", "line_no": "other", "invoice_date": "transaction_date", "posting_month": "other",
+        "dealer_id": "customer_id", "customer_name_at_invoice": "other", "sku_id": "product", "sku_name_at_invoice": "other",
+        "category": "category", "quantity": "quantity", "uom": "other", "gross_amount": "other", "discount_amount": "other",
+        "net_amount": "amount", "scheme_name": "other", "sales_rep_id": "other", "territory": "other", "state": "other",
+        "city": "region", "order_source": "channel", "payment_status": "other", "free_text_note": "other", "loaded_at": "other",
+    },
+    "dealers": {
+        "dealer_id": "customer_id", "territory": "territory", "current_status": "status", "credit_limit": "credit_limit",
+        "onboarded_date": "registration_date", "payment_terms_days": "payment_terms",
+    },
+    "field_visits": {
+        "visit_date": "visit_date", "dealer_id": "customer_id", "activity_type": "entity_type", "visit_outcome": "objective",
+        "minutes_spent": "visit_duration", "order_booked": "order_booked", "sales_rep_id": "rep_id",
+    },
+    "claims": {
+        "claim_date": "return_date", "dealer_id": "customer_id", "quantity": "return_quantity", "reason_text": "return_reason",
+        "sku_id": "product",
+    },
+    "loyalty_ledger": {
+        "activity_date": "date", "mapped_dealer_id": "customer_id", "member_id": "influencer_id", "activity_type": "txn_type",
+        "points_earned": "points_earned", "points_redeemed": "points_redeemed", "member_tier": "tier", "enrolled_on": "enrollment_date",
+    },
+    "service_tickets": {
+        "ticket_date": "ticket_date", "mapped_dealer_id": "customer_id", "complaint_category": "complaint_category",
+        "resolved_date": "resolution_date", "tat_hours": "tat", "csat_score": "csat_score", "warranty_status": "warranty_status",
+    },
+    "credit_snapshots": {
+        "dealer_id": "customer_id", "as_of_date": "date", "credit_limit": "credit_limit", "outstanding_amount": "outstanding",
+    },
+}
