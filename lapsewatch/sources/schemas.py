@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {"STRING": T.StringType(), "INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(),
+          "DATE": T.DateType(), "TIMESTAMP_NTZ": T.TimestampNTZType()}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """Flat "name TYPE, ..." list to a StructType (no session needed at import time)."""
+    fields = [item.strip().split() for item in spec.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind], True) for name, kind in fields])
 
 
 SCHEMAS: dict[str, T.StructType] = {
