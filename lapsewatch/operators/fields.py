@@ -56,9 +56,11 @@ def numeric_field_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_day(rows: DataFrame) -> DataFrame:
     """One row: t_med (interpolated median epoch day of non-null ``d``) and n_dates."""
-    days = rows.where(F.col("d").isNotNull()).select(F.lit(1).alias("_k"), F.unix_date("d").alias("_e"))
-    med = exact_quantiles(days, "_k", "_e", {"t_med": 0.5})
-    n = days.groupBy("_k").agg(F.count(F.lit(1)).alias("n_dates"))
+    # distinct days are bounded by the calendar, so the per-day counts are tiny
+    days = rows.where(F.col("d").isNotNull()).groupBy(F.lit(1).alias("_k"), F.unix_date("d").alias("_e")).agg(
+        F.count(F.lit(1)).alias("_w"))
+    med = ev.weighted_quantile(days, ["_k"], "_e", "_w", 0.5, "t_med")
+    n = days.groupBy("_k").agg(F.sum("_w").alias("n_dates"))
     one = rows.sparkSession.createDataFrame([(1,)], "_k INT")
     return one.join(med, "_k", "left").join(n, "_k", "left").select("t_med", F.coalesce("n_dates", F.lit(0)).alias("n_dates"))
 
