@@ -230,8 +230,7 @@ FROM lab LEFT JOIN p USING (dealer_id)"""
 
 # Reference SQL (DuckDB): churn by dealer segment.
 SEGMENT_CHURN_DIAGNOSTICS_SQL = f"""WITH {_DUCK_LABELS},
-m AS (SELECT dealer_id, arg_min(state_clean, updated_at) st, arg_min(territory, updated_at) te,
-             arg_min(role, updated_at) ro, arg_min(channel, updated_at) ch FROM dealers GROUP BY dealer_id),
+m AS (SELECT dealer_id, state_clean st, territory te, role ro, channel ch FROM (SELECT * FROM dealers WHERE dealer_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY dealer_id ORDER BY updated_at) = 1)),
 x AS (SELECT lab.churn_label, coalesce(st, 'UNKNOWN') st, coalesce(te, 'UNKNOWN') te, coalesce(ro, 'UNKNOWN') ro,
              coalesce(ch, 'UNKNOWN') ch FROM lab LEFT JOIN m USING (dealer_id)),
 l AS (SELECT 'state_clean' dimension, st value, churn_label FROM x UNION ALL SELECT 'territory', te, churn_label FROM x

@@ -344,8 +344,7 @@ FROM a LEFT JOIN g USING (dealer_id) LEFT JOIN tr USING (dealer_id)
 
 # Reference SQL (DuckDB): dealer master features.
 DEALER_MASTER_FEATURES_SQL = f"""
-WITH c AS (SELECT dealer_id, arg_min(onboarded_date, updated_at) ob, arg_min(current_status, updated_at) st,
-             arg_min(credit_limit, updated_at) cl, arg_min(territory, updated_at) te FROM dealers WHERE dealer_id IS NOT NULL GROUP BY 1),
+WITH c AS (SELECT dealer_id, onboarded_date ob, current_status st, credit_limit cl, territory te FROM (SELECT * FROM dealers WHERE dealer_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY dealer_id ORDER BY updated_at) = 1)),
 p AS (SELECT *, {duck_date('ob')} AS onb FROM c),
 s AS (SELECT territory, count(*) n FROM dealers WHERE territory IS NOT NULL GROUP BY 1)
 SELECT dealer_id, ((SELECT max(onb) FROM p) - onb)::INTEGER tenure_days,

@@ -69,10 +69,9 @@ FROM x WHERE dealer_id IS NOT NULL AND invoice_day IS NOT NULL
 
 # Reference SQL (DuckDB): deduplicated dealer master.
 DEALER_MASTER_DEDUP_SQL = f"""
-WITH c AS (SELECT dealer_id, arg_min(onboarded_date, updated_at) ob, arg_min(credit_limit, updated_at) cl,
-             arg_min(current_status, updated_at) st, arg_min(territory, updated_at) territory,
-             arg_min(state_clean, updated_at) state_clean, arg_min(role, updated_at) "role", count(*)::BIGINT n_records
-           FROM dealers WHERE dealer_id IS NOT NULL GROUP BY dealer_id)
+WITH n AS (SELECT dealer_id, count(*)::BIGINT n_records FROM dealers WHERE dealer_id IS NOT NULL GROUP BY dealer_id),
+c AS (SELECT f.dealer_id, onboarded_date ob, credit_limit cl, current_status st, territory, state_clean, "role", n_records
+      FROM (SELECT * FROM dealers WHERE dealer_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY dealer_id ORDER BY updated_at) = 1) f JOIN n USING (dealer_id))
 SELECT dealer_id, {duck_date('ob')} onboarded_day, {duck_number('cl')} credit_limit_value,
   CAST(coalesce(lower(trim(st)) IN ('active', 'valid', 'approved', 'yes', '1'), false) AS INTEGER) status_active,
   territory, state_clean, "role", n_records FROM c
