@@ -54,3 +54,10 @@ def duck_number(x: str) -> str:
 
 def duck_blank(x: str) -> str:
     return f"({x} IS NULL OR lower(trim({x})) IN ('', 'na', 'n/a', '-', 'null'))"
+
+
+def safe_float(col: Column | str, digits: int = 4) -> Column:
+    """Report value: NaN, infinities and NULL become 0.0, rounded to ``digits`` (half up)."""
+    c = _c(col).cast("double")
+    bad = c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
+    return F.round(F.when(bad, F.lit(0.0)).otherwise(c), digits)

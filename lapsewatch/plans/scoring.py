@@ -131,7 +131,10 @@ def scored_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError("saved champion does not match its feature list")
     calls = write_table(call_list(spark, ts), spark, "call_list")
     out = f"{output_root(spark)}/call_list_csv/{calls.inputFiles()[0].split('/')[-2]}"
-    calls.orderBy("rank").write.option("header", True).csv(out)
+    source = F.create_map(*[x for f in ts.features for x in (F.lit(f), F.lit(TIER_NAMES[feature_tier(f)]))])
+    with_source = calls.select("*", *[F.coalesce(F.element_at(source, F.col(f"top_feature_{i}")), F.lit("unknown"))
+                                       .alias(f"top_feature_{i}_source") for i in (1, 2, 3)])
+    with_source.orderBy("rank").coalesce(1).write.option("header", True).csv(out)
     write_table(tier_counts(calls), spark, "call_list_tier_counts")
     return calls
 
