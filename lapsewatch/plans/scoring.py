@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.dates import parse_date
 from lapsewatch.operators import events as ev
 from lapsewatch.operators.invoices import invoice_events
 from lapsewatch.operators.ranking import exact_rank
@@ -246,8 +247,7 @@ def rescore(spark: SparkSession, invoices: DataFrame, dealers: DataFrame, meta_p
     """Score every dealer of a fresh extract with a saved champion and its feature list; no retraining."""
     meta = read_model_meta(spark, meta_path)
     model = load_model(meta["models"][meta["champion"]])
-    events = invoices.where(F.col("dealer_id").isNotNull()).withColumn("d", __import__(
-        "lapsewatch.functions.dates", fromlist=["parse_date"]).parse_date("invoice_date")).where(F.col("d").isNotNull())
+    events = invoices.where(F.col("dealer_id").isNotNull()).withColumn("d", parse_date("invoice_date")).where(F.col("d").isNotNull())
     feats = invoice_matrix(events)
     for f in meta["features"]:
         if f not in feats.columns:
