@@ -154,7 +154,7 @@ def churn_rate_by_mode(rows: DataFrame, labels: DataFrame, field: str, min_deale
     rates = (mode.join(labels, "dealer_id").groupBy(f"{field}_mode")
                  .agg(F.count(F.lit(1)).alias("_n"), F.avg("label").alias("_rate"))
                  .where(F.col("_n") >= min_dealers))
-    x = dealers.join(mode, "dealer_id", "left").join(F.broadcast(rates), f"{field}_mode", "left")
+    x = dealers.join(mode, "dealer_id", "left").join(rates, f"{field}_mode", "left")
     return x.select("dealer_id", f"{field}_mode", F.coalesce("_rate", F.lit(0.0)).alias(f"{field}_churn_rate"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators import events as ev
 from lapsewatch.operators.invoices import DUCK_EVENTS, invoice_events
+from lapsewatch.operators.quantiles import exact_quantiles
 
 RFM_COLUMNS = ["recency", "frequency_30d", "frequency_60d", "frequency_90d", "monetary_total",
                "monetary_avg", "frequency_trend", "monetary_trend", "gap_avg", "gap_std"]
@@ -84,8 +85,7 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("value").alias("mean"),
         (F.lit(100.0) * F.avg(F.col("value").isNull().cast("double"))).alias("null_pct"),
     )
-    med = ev.weighted_quantile(long.where(F.col("value").isNotNull()).withColumn("_one", F.lit(1)),
-                               ["feature"], "value", "_one", 0.5, "median")
+    med = exact_quantiles(long, "feature", "value", {"median": 0.5})
     return stats.join(med, "feature", "left").select("feature", "mean", "median", "null_pct")
 
 
@@ -106,7 +106,7 @@ def gap_vs_personal_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_window(day_rows: DataFrame) -> DataFrame:
     """One row: dealers with gaps, median of their median gaps, window = int(2 x median) in 14..365 (90 if none)."""
     med = ev.weighted_quantile(ev.gap_values(day_rows), ["dealer_id"], "value", "weight", 0.5, "m")
-    overall = ev.weighted_quantile(med.withColumn("_k", F.lit(1)).withColumn("_w", F.lit(1)), ["_k"], "m", "_w", 0.5, "overall_median")
+    overall = exact_quantiles(med.withColumn("_k", F.lit(1)), "_k", "m", {"overall_median": 0.5})
     counts = med.agg(F.count(F.lit(1)).alias("dealers_with_gaps"), F.lit(1).alias("_k"))
     out = counts.join(overall, "_k", "left")
     window = F.when(F.col("overall_median").isNull(), F.lit(90)).otherwise(
