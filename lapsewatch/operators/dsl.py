@@ -13,7 +13,8 @@ Operations:
 
 Functions: sum, mean, count, max, min, std (sample), median (exact), nunique.
 Every spec becomes Column expressions of ONE ``groupBy(dealer_id).agg``;
-gap statistics come from the (dealer, day) pre-aggregate.  Specs are checked
+gap statistics come from the (dealer, day) pre-aggregate, and plain medians from
+the distributed exact-quantile plan (no per-dealer value buffer).  Specs are checked
 against the schema while compiling: an invalid spec is skipped with a warning
 (the job never fails half-way), an unknown operation raises.
 """
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import events as ev
 from lapsewatch.operators.behaviour import invoice_rows
 from lapsewatch.operators.invoices import DUCK_EVENTS, invoice_events
+from lapsewatch.operators.quantiles import exact_quantiles
 
 OPERATIONS = ("aggregate", "aggregate_window", "ratio", "trend", "conditional_count", "nunique", "gap_stat")
 FUNCS = ("sum", "mean", "count", "max", "min", "std", "median", "nunique")
@@ -123,7 +125,8 @@ def _operand(p: dict, columns: dict[str, str]) -> Column:
 
 
 def compile_spec(spec: FeatureSpec, columns: dict[str, str]) -> Column | tuple[str, str]:
-    """One aggregate Column, or ("gap", stat) for gap statistics."""
+    """One aggregate Column, ("gap", stat) for gap statistics, or ("median", column) for an exact
+    per-dealer median computed by the distributed quantile plan."""
     op, p = spec.operation, spec.params
     if op not in OPERATIONS:
         raise ValueError(f"unknown operation {op!r}")
@@ -133,6 +136,8 @@ def compile_spec(spec: FeatureSpec, columns: dict[str, str]) -> Column | tuple[s
     if op == "aggregate":
         if p.get("func") not in FUNCS:
             raise SpecError(f"unknown function {p.get('func')!r}")
+        if p["func"] == "median":
+            return ("median", p["column"])
         return _apply(p["func"], F.col(p["column"]))
     if op == "aggregate_window":
         if p.get("func") not in FUNCS or p.get("window_days") is None:
@@ -165,7 +170,7 @@ def run_specs(rows: DataFrame, specs, exclude=()) -> tuple[DataFrame, list[str]]
     Returns (table, warnings).  Excluded names and invalid specs are skipped.
     """
     columns = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    aggs, gap_needs, warnings = [], [], []
+    aggs, gap_needs, medians, warnings = [], [], [], []
     for raw in specs:
         spec = FeatureSpec.of(raw)
         if spec.name in exclude:
@@ -175,13 +180,19 @@ def run_specs(rows: DataFrame, specs, exclude=()) -> tuple[DataFrame, list[str]]
         except SpecError as exc:
             warnings.append(f"skipped {spec.name}: {exc}")
             continue
-        if isinstance(compiled, tuple):
+        if isinstance(compiled, tuple) and compiled[0] == "median":
+            medians.append((spec.name, compiled[1]))
+        elif isinstance(compiled, tuple):
             gap_needs.append((spec.name, compiled[1]))
         else:
             aggs.append(compiled.alias(spec.name))
     dated_rows = rows.where(F.col("d").isNotNull())
     x = ev.with_bounds(rows, ev.bounds(dated_rows))
     out = x.groupBy("dealer_id").agg(F.count(F.lit(1)).alias("_rows"), *aggs).drop("_rows")
+    for name, column in medians:
+        # exact and skew-safe: values are ranked across many tasks, never buffered per dealer
+        med = exact_quantiles(rows.select("dealer_id", F.col(column).cast("double").alias("_v")), "dealer_id", "_v", {name: 0.5})
+        out = out.join(med, "dealer_id", "left")
     if gap_needs:
         day = ev.daily(dated_rows)
         gs = ev.gap_stats(day)
