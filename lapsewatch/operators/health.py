@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import duck_date
 from lapsewatch.operators.invoices import DUCK_EVENTS, invoice_events
 from lapsewatch.sources.tables import load
 

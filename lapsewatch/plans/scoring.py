@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import parse_date
 from lapsewatch.operators import events as ev
-from lapsewatch.operators.invoices import invoice_events
 from lapsewatch.operators.ranking import exact_rank
 from lapsewatch.operators.secondary import first_records
 from lapsewatch.plans.explain import compile_ensemble, contributions

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lapsewatch.functions.dates import parse_date
 from lapsewatch.functions.text import clean_label, in_words, is_blank, parse_number, ACTIVE_STATUS_WORDS
 
