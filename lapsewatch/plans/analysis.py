@@ -48,14 +48,15 @@ def field_signature(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     """(signature long table (field, dtype, stat, value), per-dealer long features (dealer_id, feature, value))."""
     kinds = plan_fields(spark, data_dir)
     inv = load(spark, data_dir, "invoice_lines")
-    rows = invoice_rows(spark, data_dir)
-    labels = labels_90(spark, data_dir)
+    # shared by the signature and the per-dealer features, which are written separately
+    rows = invoice_rows(spark, data_dir).cache()
+    labels = labels_90(spark, data_dir).cache()
     sig_parts, feat_parts = [], []
     num = [c for c in kinds["numeric"] if c != "line_no"] or kinds["numeric"]
     if num:
         dist = numeric_distribution(inv, num)
         sig_parts.append(_stat_rows(dist, "field", "numeric", ["n", "mean", "median", "std", "skew", "p25", "p75", "outlier_pct"]))
-        prof = numeric_dealer_profile(rows, num)
+        prof = numeric_dealer_profile(rows, num).cache()
         means = dealer_means(rows, num)
         auc = safe_auc(exact_auc(means.where(F.col("value").isNotNull()).join(labels, "dealer_id"), "field"), 20, 0.5)
         agg = prof.groupBy("field").agg(F.avg("mean").alias("mean_of_means"), F.stddev_samp("mean").alias("std_of_means"),
@@ -68,7 +69,7 @@ def field_signature(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
         top = top_values(inv, cat).groupBy("field").agg(F.first("n_distinct").alias("n_distinct"), F.first("long_tail_pct").alias("long_tail_pct"),
                                                         F.max("pct").alias("top1_pct"))
         sig_parts.append(_stat_rows(top, "field", "categorical", ["n_distinct", "long_tail_pct", "top1_pct"]))
-        ds = diversity_shift(rows, cat)
+        ds = diversity_shift(rows, cat).cache()
         auc = safe_auc(exact_auc(ds.select("dealer_id", "field", F.col("diversity").cast("double").alias("value")).join(labels, "dealer_id"), "field"), 20, 0.5)
         agg = ds.groupBy("field").agg(F.avg("diversity").alias("mean_diversity"), F.avg("shift").alias("mean_shift")).join(
             auc.select("field", "auc"), "field", "left")
@@ -88,7 +89,7 @@ def field_signature(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
         gp = gap_profile(dated).groupBy("field").agg(F.median("gap_avg").alias("median_gap_avg"), F.avg("gap_cv").alias("mean_gap_cv"))
         b = dated.groupBy("field").agg(F.max("d").alias("t_max"))
         rec = dated.join(F.broadcast(b), "field").groupBy("field", "dealer_id").agg(
-            F.datediff(F.first("t_max"), F.max("d")).alias("recency"), F.count_if(F.col("d") >= F.date_sub("t_max", 30)).alias("f30"))
+            F.datediff(F.first("t_max"), F.max("d")).alias("recency"), F.count_if(F.col("d") >= F.date_sub("t_max", 30)).alias("f30")).cache()
         recs = rec.groupBy("field").agg(F.median("recency").alias("median_recency"), F.median("f30").alias("median_frequency_30d"))
         sig = seas.join(gp, "field", "left").join(recs, "field", "left")
         sig_parts.append(_stat_rows(sig, "field", "datetime", ["seasonal", "max_month_index", "median_gap_avg", "mean_gap_cv",

@@ -62,17 +62,21 @@ def _before(df: DataFrame, date_col: str, cutoff) -> DataFrame:
     return df.where(parse_date(date_col) <= F.lit(cutoff))
 
 
-def secondary_matrix(spark: SparkSession, data_dir: str, cutoff) -> DataFrame:
-    """All secondary catalogs from rows dated on or before ``cutoff``, outer-aligned on dealer_id."""
-    parts = {
-        "service": compute_service(_before(load(spark, data_dir, "service_tickets"), "ticket_date", cutoff)),
-        "loyalty": compute_loyalty(_before(load(spark, data_dir, "loyalty_ledger"), "activity_date", cutoff)),
-        "claims": compute_claims(_before(load(spark, data_dir, "claims"), "claim_date", cutoff)),
-        "field": compute_visits(_before(load(spark, data_dir, "field_visits"), "visit_date", cutoff)),
-        "master": compute_master(load(spark, data_dir, "dealers").where(F.to_date("updated_at") <= F.lit(cutoff))),
-        "credit": compute_credit(load(spark, data_dir, "credit_snapshots").where(F.col("as_of_date") <= F.lit(cutoff))),
-        "influencer": compute_influencers(_before(load(spark, data_dir, "loyalty_ledger"), "activity_date", cutoff)),
+ALL_CATALOGS = ("service", "loyalty", "claims", "field", "master", "credit", "influencer")
+
+
+def secondary_matrix(spark: SparkSession, data_dir: str, cutoff, catalogs=ALL_CATALOGS) -> DataFrame:
+    """The chosen secondary catalogs from rows dated on or before ``cutoff``, outer-aligned on dealer_id."""
+    builders = {
+        "service": lambda: compute_service(_before(load(spark, data_dir, "service_tickets"), "ticket_date", cutoff)),
+        "loyalty": lambda: compute_loyalty(_before(load(spark, data_dir, "loyalty_ledger"), "activity_date", cutoff)),
+        "claims": lambda: compute_claims(_before(load(spark, data_dir, "claims"), "claim_date", cutoff)),
+        "field": lambda: compute_visits(_before(load(spark, data_dir, "field_visits"), "visit_date", cutoff)),
+        "master": lambda: compute_master(load(spark, data_dir, "dealers").where(F.to_date("updated_at") <= F.lit(cutoff))),
+        "credit": lambda: compute_credit(load(spark, data_dir, "credit_snapshots").where(F.col("as_of_date") <= F.lit(cutoff))),
+        "influencer": lambda: compute_influencers(_before(load(spark, data_dir, "loyalty_ledger"), "activity_date", cutoff)),
     }
+    parts = {name: builders[name]() for name in catalogs}
     out = None
     for name, df in parts.items():
         sel = df.select("dealer_id", *SECONDARY_FEATURES[name])
@@ -88,13 +92,17 @@ def observation_setup(spark: SparkSession, data_dir: str, window_days: int = 90)
     return events.where(F.col("d") <= F.lit(cutoff)), labels, cutoff
 
 
-def labelled_matrix(spark: SparkSession, data_dir: str, window_days: int = 90, with_secondary: bool = False,
+def labelled_matrix(spark: SparkSession, data_dir: str, window_days: int = 90, with_secondary=False,
                     specs=(), exclude=()) -> tuple[DataFrame, list[str]]:
-    """(dealer_id, features..., churn_label) for labelled dealers, and the feature names."""
+    """(dealer_id, features..., churn_label) for labelled dealers, and the feature names.
+
+    ``with_secondary`` is False, True (all catalogs) or a tuple of catalog names.
+    """
     obs, labels, cutoff = observation_setup(spark, data_dir, window_days)
     m = invoice_matrix(obs, specs, exclude)
     if with_secondary:
-        sec = secondary_matrix(spark, data_dir, cutoff)
+        catalogs = ALL_CATALOGS if with_secondary is True else tuple(with_secondary)
+        sec = secondary_matrix(spark, data_dir, cutoff, catalogs)
         sec = sec.drop(*[c for c in exclude if c in sec.columns and c != "dealer_id"])
         m = m.join(sec, "dealer_id", "left")
     feats = [c for c in m.columns if c != "dealer_id"]

@@ -18,6 +18,9 @@ from lapsewatch.plans.training import TrainedSet, importances, load_model, outpu
 from lapsewatch.session import write_table
 from lapsewatch.sources.tables import load
 
+# Secondary catalogs behind the call list (loyalty, service, field force) and the importance report (plus claims).
+CALL_LIST_CATALOGS = ("loyalty", "influencer", "service", "field")
+IMPORTANCE_CATALOGS = ("loyalty", "influencer", "service", "field", "claims")
 TIER_NAMES = {1: "transaction", 2: "product/category", 3: "secondary_data", 4: "other_fields"}
 SECONDARY_NAMES = {f for cols in SECONDARY_FEATURES.values() for f in cols}
 # Behaviour features derived from product, category, channel, region or quantity columns.
@@ -125,7 +128,7 @@ def tier_counts(scored: DataFrame, prob: str = "churn_probability") -> DataFrame
 def scored_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every dealer with the champion (invoice and secondary features), explain the top three drivers,
     write the ranked call list as CSV and the tier counts."""
-    ts = trained(spark, data_dir, with_secondary=True)
+    ts = trained(spark, data_dir, with_secondary=CALL_LIST_CATALOGS)
     reloaded = load_model(ts.paths[ts.champion])
     if reloaded.numFeatures != len(ts.features):
         raise ValueError("saved champion does not match its feature list")
@@ -152,7 +155,7 @@ def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion's top-10 importances (invoice + secondary features) and each tier's share of them."""
-    ts = trained(spark, data_dir, with_secondary=True)
+    ts = trained(spark, data_dir, with_secondary=IMPORTANCE_CATALOGS)
     imp = importances(ts.models[ts.champion], ts.features)[:10]
     rows = [(i + 1, f, v, feature_tier(f)) for i, (f, v) in enumerate(imp)]
     df = spark.createDataFrame(rows, "rank INT, feature STRING, importance DOUBLE, tier INT")

@@ -139,13 +139,14 @@ def _key(data_dir: str, tag: str) -> str:
 _MEMO: dict[str, TrainedSet] = {}
 
 
-def trained(spark: SparkSession, data_dir: str, with_secondary: bool = False, window_days: int = 90) -> TrainedSet:
+def trained(spark: SparkSession, data_dir: str, with_secondary=False, window_days: int = 90) -> TrainedSet:
     """Train (once per data folder and configuration) and save both models with their feature list.
 
     Saved models live under the output root; a later call in the same session
     reuses them instead of refitting.
     """
-    tag = f"w{window_days}-s{int(with_secondary)}"
+    sources = "none" if not with_secondary else ("all" if with_secondary is True else "-".join(sorted(with_secondary)))
+    tag = f"w{window_days}-{sources}"
     key = _key(data_dir, tag)
     if key in _MEMO:
         return _MEMO[key]
@@ -158,7 +159,7 @@ def trained(spark: SparkSession, data_dir: str, with_secondary: bool = False, wi
         path = f"{base}/{name}"
         model.write().overwrite().save(path)
         ts.paths[name] = path
-    meta = {"features": ts.features, "champion": ts.champion, "window_days": window_days, "with_secondary": with_secondary,
+    meta = {"features": ts.features, "champion": ts.champion, "window_days": window_days, "secondary": sources,
             "models": {n: ts.paths[n] for n in ts.models}}
     spark.createDataFrame([(json.dumps(meta),)], "meta STRING").coalesce(1).write.mode("overwrite").text(f"{base}/meta")
     ts.paths["meta"] = f"{base}/meta"
