@@ -20,7 +20,7 @@ from lapsewatch.operators.rfm import derive_window
 from lapsewatch.operators import events as ev
 from lapsewatch.plans.matrix import multi_source_feature_join
 from lapsewatch.plans.scoring import TIER_NAMES, feature_tier
-from lapsewatch.session import write_table
+from lapsewatch.session import run_concurrently, write_table
 from lapsewatch.sources.profile import analysis_type_inference, counter_profile
 from lapsewatch.sources.tables import load
 
@@ -33,9 +33,11 @@ def _stat_rows(df: DataFrame, field_col: str, dtype: str, stats: list[str]) -> D
 
 def plan_fields(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     """Field kinds of the invoice columns (dealer key excluded, counters and 'unnamed' columns skipped)."""
-    types = {r["column"]: r["dtype"] for r in analysis_type_inference(spark, data_dir).collect()}
-    counters = {r["column"] for r in counter_profile(load(spark, data_dir, "invoice_lines"), "invoice_lines")
-                .where("is_counter").collect()}
+    type_rows, counter_rows = run_concurrently(
+        lambda: analysis_type_inference(spark, data_dir).collect(),
+        lambda: counter_profile(load(spark, data_dir, "invoice_lines"), "invoice_lines").where("is_counter").collect())
+    types = {r["column"]: r["dtype"] for r in type_rows}
+    counters = {r["column"] for r in counter_rows}
     kinds: dict[str, list[str]] = {"numeric": [], "categorical": [], "datetime": [], "text": []}
     for col, kind in types.items():
         if col in counters or col.lower().startswith("unnamed"):
@@ -51,33 +53,43 @@ def field_signature(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     # shared by the signature and the per-dealer features, which are written separately
     rows = invoice_rows(spark, data_dir).cache()
     labels = labels_90(spark, data_dir).cache()
-    sig_parts, feat_parts = [], []
     num = [c for c in kinds["numeric"] if c != "line_no"] or kinds["numeric"]
-    if num:
+
+    def numeric_part():
+        if not num:
+            return [], []
         dist = numeric_distribution(inv, num)
-        sig_parts.append(_stat_rows(dist, "field", "numeric", ["n", "mean", "median", "std", "skew", "p25", "p75", "outlier_pct"]))
         prof = numeric_dealer_profile(rows, num).cache()
         means = dealer_means(rows, num)
         auc = safe_auc(exact_auc(means.where(F.col("value").isNotNull()).join(labels, "dealer_id"), "field"), 20, 0.5)
         agg = prof.groupBy("field").agg(F.avg("mean").alias("mean_of_means"), F.stddev_samp("mean").alias("std_of_means"),
                                         F.signum(F.avg("trend")).alias("trend_direction")).join(auc.select("field", "auc"), "field", "left")
-        sig_parts.append(_stat_rows(agg, "field", "numeric", ["mean_of_means", "std_of_means", "trend_direction", "auc"]))
-        feat_parts += [prof.select("dealer_id", F.concat("field", F.lit(f"_{s}")).alias("feature"), F.col(s).alias("value"))
-                       for s in ("mean", "std", "trend")]
-    cat = kinds["categorical"]
-    if cat:
+        sig = [_stat_rows(dist, "field", "numeric", ["n", "mean", "median", "std", "skew", "p25", "p75", "outlier_pct"]),
+               _stat_rows(agg, "field", "numeric", ["mean_of_means", "std_of_means", "trend_direction", "auc"])]
+        feats = [prof.select("dealer_id", F.concat("field", F.lit(f"_{s}")).alias("feature"), F.col(s).alias("value"))
+                 for s in ("mean", "std", "trend")]
+        return sig, feats
+
+    def categorical_part():
+        cat = kinds["categorical"]
+        if not cat:
+            return [], []
         top = top_values(inv, cat).groupBy("field").agg(F.first("n_distinct").alias("n_distinct"), F.first("long_tail_pct").alias("long_tail_pct"),
                                                         F.max("pct").alias("top1_pct"))
-        sig_parts.append(_stat_rows(top, "field", "categorical", ["n_distinct", "long_tail_pct", "top1_pct"]))
         ds = diversity_shift(rows, cat).cache()
         auc = safe_auc(exact_auc(ds.select("dealer_id", "field", F.col("diversity").cast("double").alias("value")).join(labels, "dealer_id"), "field"), 20, 0.5)
         agg = ds.groupBy("field").agg(F.avg("diversity").alias("mean_diversity"), F.avg("shift").alias("mean_shift")).join(
             auc.select("field", "auc"), "field", "left")
-        sig_parts.append(_stat_rows(agg, "field", "categorical", ["mean_diversity", "mean_shift", "auc"]))
-        feat_parts += [ds.select("dealer_id", F.concat("field", F.lit(f"_{s}")).alias("feature"), F.col(s).cast("double").alias("value"))
-                       for s in ("diversity", "shift")]
-    dt = kinds["datetime"]
-    if dt:
+        sig = [_stat_rows(top, "field", "categorical", ["n_distinct", "long_tail_pct", "top1_pct"]),
+               _stat_rows(agg, "field", "categorical", ["mean_diversity", "mean_shift", "auc"])]
+        feats = [ds.select("dealer_id", F.concat("field", F.lit(f"_{s}")).alias("feature"), F.col(s).cast("double").alias("value"))
+                 for s in ("diversity", "shift")]
+        return sig, feats
+
+    def datetime_part():
+        dt = kinds["datetime"]
+        if not dt:
+            return [], []
         temporal = {f.name for f in inv.schema.fields if f.dataType.typeName() in ("date", "timestamp", "timestamp_ntz")}
         dated = None
         for c in dt:
@@ -92,14 +104,22 @@ def field_signature(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
             F.datediff(F.first("t_max"), F.max("d")).alias("recency"), F.count_if(F.col("d") >= F.date_sub("t_max", 30)).alias("f30")).cache()
         recs = rec.groupBy("field").agg(F.median("recency").alias("median_recency"), F.median("f30").alias("median_frequency_30d"))
         sig = seas.join(gp, "field", "left").join(recs, "field", "left")
-        sig_parts.append(_stat_rows(sig, "field", "datetime", ["seasonal", "max_month_index", "median_gap_avg", "mean_gap_cv",
-                                                                "median_recency", "median_frequency_30d"]))
-        feat_parts.append(rec.select("dealer_id", F.concat("field", F.lit("_recency")).alias("feature"), F.col("recency").cast("double").alias("value")))
-    txt = kinds["text"]
-    if txt:
+        return ([_stat_rows(sig, "field", "datetime", ["seasonal", "max_month_index", "median_gap_avg", "mean_gap_cv",
+                                                      "median_recency", "median_frequency_30d"])],
+                [rec.select("dealer_id", F.concat("field", F.lit("_recency")).alias("feature"), F.col("recency").cast("double").alias("value"))])
+
+    def text_part():
+        txt = kinds["text"]
+        if not txt:
+            return [], []
         card = inv.select(F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("v")) for c in txt])).alias("kv")) \
             .select("kv.*").where(F.col("v").isNotNull()).distinct().groupBy("field").agg(F.count(F.lit(1)).alias("n_distinct"))
-        sig_parts.append(_stat_rows(card, "field", "text", ["n_distinct"]))
+        return [_stat_rows(card, "field", "text", ["n_distinct"])], []
+
+    sig_parts, feat_parts = [], []
+    for sig_list, feat_list in run_concurrently(numeric_part, categorical_part, datetime_part, text_part):
+        sig_parts += sig_list
+        feat_parts += feat_list
     sig = sig_parts[0]
     for p in sig_parts[1:]:
         sig = sig.unionByName(p)
@@ -112,8 +132,9 @@ def field_signature(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def field_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse every invoice column by kind; write the per-dealer field features and return the field signature."""
     sig, feats = field_signature(spark, data_dir)
-    write_table(feats, spark, "field_features")
-    return write_table(sig, spark, "field_signature")
+    _, written = run_concurrently(lambda: write_table(feats, spark, "field_features"),
+                                  lambda: write_table(sig, spark, "field_signature"))
+    return written
 
 
 def findings(sig: DataFrame, window: DataFrame, top: int = 5, min_auc: float = 0.55) -> DataFrame:

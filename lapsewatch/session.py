@@ -56,3 +56,16 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(*tasks):
+    """Run independent driver-side steps (each submitting its own Spark jobs) at the same time.
+
+    Small stages leave most cores idle; concurrent jobs fill them.  Results come
+    back in the order of ``tasks``; the first error is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

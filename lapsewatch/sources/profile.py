@@ -52,11 +52,17 @@ def first_values(df: DataFrame, columns: list[str], keep=None, k: int = FIRST_VA
         return df.sparkSession.createDataFrame([], "column STRING, value STRING, _file STRING, _row LONG")
     keep = keep or (lambda c: c.isNotNull())
     ordered = with_file_order(df)
-    long = ordered.select("_file", "_row", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), keep(F.col(c)).alias("ok")) for c in columns
-    ])).alias("kv")).select("_file", "_row", "kv.column", "kv.value", "kv.ok").where(F.col("ok"))
+
+    def explode(frame):
+        return frame.select("_file", "_row", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), keep(F.col(c)).alias("ok")) for c in columns
+        ])).alias("kv")).select("_file", "_row", "kv.column", "kv.value", "kv.ok").where(F.col("ok"))
+
+    long = explode(ordered)
     first_file = ordered.agg(F.min("_file").alias("_f0"))
-    in_prefix = long.crossJoin(F.broadcast(first_file)).where((F.col("_file") == F.col("_f0")) & (F.col("_row") < PREFIX_ROWS)).drop("_f0")
+    # the prefix is cut before exploding, so only PREFIX_ROWS rows per column are expanded
+    in_prefix = explode(ordered.where(F.col("_row") < PREFIX_ROWS).crossJoin(F.broadcast(first_file))
+                        .where(F.col("_file") == F.col("_f0")).drop("_f0"))
     dense = {r["column"] for r in in_prefix.groupBy("column").count().where(F.col("count") >= k).collect()}
     from pyspark.sql import Window
     w = Window.partitionBy("column").orderBy("_row")
