@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import parse_date
 from lapsewatch.operators.auc import exact_auc, safe_auc
 from lapsewatch.operators.behaviour import invoice_rows
-from lapsewatch.operators.fields import (dealer_means, diversity_shift, gap_profile, labels_90, numeric_dealer_profile,
+from lapsewatch.operators.fields import (dealer_means, diversity_shift, gap_profile, numeric_dealer_profile,
                                          numeric_distribution, seasonality, top_values)
+from lapsewatch.operators.invoices import invoice_events
+from lapsewatch.operators.labels import last_event_labels
 from lapsewatch.operators.rfm import derive_window
 from lapsewatch.operators import events as ev
 from lapsewatch.plans.matrix import multi_source_feature_join
@@ -46,13 +48,17 @@ def plan_fields(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     return kinds
 
 
-def field_signature(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(signature long table (field, dtype, stat, value), per-dealer long features (dealer_id, feature, value))."""
+def field_signature(spark: SparkSession, data_dir: str, window_days: int = 90) -> tuple[DataFrame, DataFrame]:
+    """(signature long table (field, dtype, stat, value), per-dealer long features (dealer_id, feature, value)).
+
+    AUCs use last-event labels for ``window_days``; pass the chosen window to refresh them.
+    """
     kinds = plan_fields(spark, data_dir)
     inv = load(spark, data_dir, "invoice_lines")
     # shared by the signature and the per-dealer features, which are written separately
     rows = invoice_rows(spark, data_dir).cache()
-    labels = labels_90(spark, data_dir).cache()
+    labels = last_event_labels(invoice_events(spark, data_dir), (window_days,)).select(
+        "dealer_id", F.col("churn_label").alias("label")).cache()
     num = [c for c in kinds["numeric"] if c != "line_no"] or kinds["numeric"]
 
     def numeric_part():
@@ -155,10 +161,15 @@ def findings(sig: DataFrame, window: DataFrame, top: int = 5, min_auc: float = 0
 
 
 def field_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strongest churn signals in the field signature, the seasonal date field, purchase pattern and window."""
-    sig, _ = field_signature(spark, data_dir)
-    from lapsewatch.operators.invoices import invoice_events
-    return findings(sig, derive_window(ev.daily(invoice_events(spark, data_dir))))
+    """Strongest churn signals in the field signature, the seasonal date field, purchase pattern and window.
+
+    The window is derived from the data first, and the field AUCs are computed
+    with labels for that window.
+    """
+    window = derive_window(ev.daily(invoice_events(spark, data_dir)))
+    chosen = window.first()["window_days"]
+    sig, _ = field_signature(spark, data_dir, chosen)
+    return findings(sig, window)
 
 
 def feature_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,25 @@ def join_step(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     return l2.join(r2, l2[lk] == r2[rk], how)
 
 
+def join_steps(frames: dict[str, DataFrame], steps: list[dict]) -> DataFrame:
+    """Fold caller-given join steps ``{left_file, right_file, left_key, right_key, how}``.
+
+    After the first step the running result replaces the left file; ``how`` is
+    inner, left or outer.
+    """
+    result = None
+    for i, st in enumerate(steps):
+        left = frames[st["left_file"]] if i == 0 else result
+        how = {"outer": "full_outer"}.get(st.get("how", "inner"), st.get("how", "inner"))
+        if how not in ("inner", "left", "full_outer"):
+            raise ValueError(f"unsupported join kind {st.get('how')!r}")
+        left_key = st["left_key"] if i == 0 or st["left_key"] in left.columns else f"{st['left_key']}_x"
+        result = join_step(left, frames[st["right_file"]], left_key, st["right_key"], how)
+    if result is None:
+        raise ValueError("no join steps given")
+    return result
+
+
 def join_summary(joined: DataFrame) -> DataFrame:
     """One row: joined_rows, joined_columns, mean null % over columns (2 decimals)."""
     cols = joined.columns

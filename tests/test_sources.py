@@ -1,7 +1,7 @@
 import math
 
 from lapsewatch.functions.text import safe_float
-from lapsewatch.sources.overlap import join_step, join_summary
+from lapsewatch.sources.overlap import join_step, join_steps, join_summary
 from lapsewatch.sources.tables import load
 
 
@@ -33,3 +33,17 @@ def test_safe_float(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (None,), (1.234567,)], "x DOUBLE")
     assert [r[0] for r in df.select(safe_float("x")).collect()] == [0.0, 0.0, 0.0, 1.2346]
     assert not math.isnan(df.select(safe_float("x")).first()[0])
+
+
+def test_join_steps_fold_over_the_running_result(spark):
+    a = spark.createDataFrame([(1, 10), (2, 20)], "k BIGINT, s BIGINT")
+    b = spark.createDataFrame([(1, "x")], "k BIGINT, name STRING")
+    c = spark.createDataFrame([(10, "ten"), (30, "thirty")], "s BIGINT, label STRING")
+    out = join_steps({"a": a, "b": b, "c": c}, [
+        {"left_file": "a", "right_file": "b", "left_key": "k", "right_key": "k", "how": "left"},
+        {"left_file": "a", "right_file": "c", "left_key": "s", "right_key": "s", "how": "outer"}])
+    def order(t):
+        return tuple((v is None, str(v)) for v in t)
+
+    rows = sorted(((r.k_x, r.name, r.label) for r in out.collect()), key=order)
+    assert rows == sorted([(1, "x", "ten"), (2, None, None), (None, None, "thirty")], key=order)
