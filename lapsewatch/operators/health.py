@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.operators import events as ev
 from lapsewatch.operators.invoices import DUCK_EVENTS, invoice_events
 from lapsewatch.sources.tables import load
 
@@ -61,6 +62,31 @@ def dealer_purchase_cadence_breaks(spark: SparkSession, data_dir: str) -> DataFr
     return cadence_breaks(invoice_events(spark, data_dir))
 
 
+def rep_coverage_gaps(purchases: DataFrame, visits: DataFrame, reps: DataFrame, days: int = 90) -> DataFrame:
+    """Per sales rep (and 'ALL'): dealers buying in the last ``days`` of the invoice data, and how many of
+    them had no field visit in the last ``days`` of the visit data (coverage holes)."""
+    t_inv = purchases.agg(F.max("d").alias("_ti"))
+    t_vis = visits.agg(F.max("d").alias("_tv"))
+    active = (purchases.groupBy("dealer_id").agg(F.max("d").alias("_last_buy")).crossJoin(F.broadcast(t_inv))
+                       .where(F.col("_last_buy") >= F.date_sub("_ti", days)).select("dealer_id"))
+    seen = (visits.groupBy("dealer_id").agg(F.max("d").alias("_last_visit")).crossJoin(F.broadcast(t_vis))
+                  .where(F.col("_last_visit") >= F.date_sub("_tv", days)).select("dealer_id", F.lit(1).alias("_seen")))
+    x = active.join(seen, "dealer_id", "left").join(reps, "dealer_id", "left").withColumn(
+        "sales_rep_id", F.coalesce("sales_rep_id", F.lit("UNKNOWN")))
+    scoped = x.select("sales_rep_id", "_seen").unionByName(x.select(F.lit("ALL").alias("sales_rep_id"), "_seen"))
+    agg = scoped.groupBy("sales_rep_id").agg(F.count(F.lit(1)).alias("active_dealers"),
+                                             F.count_if(F.col("_seen").isNull()).alias("uncovered_dealers"))
+    return agg.withColumn("uncovered_share", F.col("uncovered_dealers") / F.col("active_dealers"))
+
+
+def territory_rep_coverage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales rep of the dealer's current master record: recently buying dealers without a recent visit."""
+    visits = ev.dated(load(spark, data_dir, "field_visits"), "dealer_id", "visit_date")
+    dealers = load(spark, data_dir, "dealers").where(F.col("dealer_id").isNotNull())
+    reps = dealers.groupBy("dealer_id").agg(F.max_by("sales_rep_id", "updated_at").alias("sales_rep_id"))
+    return rep_coverage_gaps(invoice_events(spark, data_dir), visits, reps)
+
+
 # Reference SQL (DuckDB): claim value against purchase value.
 CLAIMS_VALUE_RATE_SQL = """
 WITH c AS (SELECT * FROM claims QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY submitted_at DESC) = 1),
@@ -72,6 +98,26 @@ SELECT p.*, CASE WHEN claimed_value <> 0 THEN approved_value / claimed_value END
 FROM p LEFT JOIN r USING (dealer_id)
 """
 
+def _coverage_sql() -> str:
+    from lapsewatch.functions.dates import duck_date
+    return f"""
+WITH {DUCK_EVENTS},
+v AS (SELECT dealer_id, {duck_date('visit_date')} d FROM field_visits WHERE dealer_id IS NOT NULL),
+vv AS (SELECT * FROM v WHERE d IS NOT NULL),
+a AS (SELECT dealer_id FROM e GROUP BY 1 HAVING max(d) >= (SELECT max(d) FROM e) - 90),
+s AS (SELECT dealer_id FROM vv GROUP BY 1 HAVING max(d) >= (SELECT max(d) FROM vv) - 90),
+r AS (SELECT dealer_id, sales_rep_id FROM dealers WHERE dealer_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY dealer_id ORDER BY updated_at DESC) = 1),
+x AS (SELECT coalesce(r.sales_rep_id, 'UNKNOWN') rep, s.dealer_id IS NOT NULL seen FROM a LEFT JOIN s USING (dealer_id) LEFT JOIN r USING (dealer_id)),
+y AS (SELECT rep, seen FROM x UNION ALL SELECT 'ALL', seen FROM x)
+SELECT rep sales_rep_id, count(*)::BIGINT active_dealers, count(*) FILTER (WHERE NOT seen)::BIGINT uncovered_dealers,
+  count(*) FILTER (WHERE NOT seen) / count(*) uncovered_share FROM y GROUP BY rep
+"""
+
+
+# Reference SQL (DuckDB): coverage holes per sales rep.
+TERRITORY_REP_COVERAGE_GAP_SQL = _coverage_sql()
+
 # Reference SQL (DuckDB): first cadence break per dealer.
 DEALER_PURCHASE_CADENCE_BREAKS_SQL = f"""
 WITH {DUCK_EVENTS},
