@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.auc import exact_auc
 from lapsewatch.operators.labels import stratify
 from lapsewatch.plans.matrix import labelled_matrix
-from lapsewatch.session import output_root, write_table
+from lapsewatch.session import output_root, run_concurrently, write_table
 
 SEED = 42
 MODEL_NAMES = ("gradient_boosting", "random_forest")
@@ -123,12 +123,16 @@ def fit_models(matrix: DataFrame, features: list[str], names=MODEL_NAMES, seed:
     # tree learners iterate over the cached rows many times: one partition per ~200k dealers
     parts = max(1, min(spark_parallelism(matrix), sum(counts.values()) // 200_000 + 1))
     train = train.coalesce(parts).cache()
-    models, results = {}, {}
-    for name in names:
+    def fit_one(name):
         model = learner(name).fit(train)
-        models[name] = model
-        results[name] = metrics(score(model, test))
-        results[name]["n_features"] = len(kept)
+        result = metrics(score(model, test))
+        result["n_features"] = len(kept)
+        return model, result
+
+    # the learners are independent: fit them as concurrent jobs
+    fitted = run_concurrently(*[(lambda n=n: fit_one(n)) for n in names])
+    models = {n: m for n, (m, _) in zip(names, fitted)}
+    results = {n: r for n, (_, r) in zip(names, fitted)}
     return TrainedSet(kept, models, results, split, assembled, {})
 
 

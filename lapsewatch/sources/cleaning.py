@@ -18,8 +18,10 @@ CLEAN_INVOICE_COLUMNS = ["invoice_id", "line_no", "dealer_id", "invoice_day", "s
 def dedup_lines(inv: DataFrame) -> DataFrame:
     """One row per (invoice_id, line_no): the earliest-loaded copy (copies are identical)."""
     cols = [c for c in inv.columns if c not in ("invoice_id", "line_no")]
+    # earliest load wins; a hash of the whole row breaks ties, so reruns pick the same copy
+    order = F.struct("loaded_at", F.xxhash64(*cols).alias("_h"))
     return (inv.groupBy("invoice_id", "line_no")
-               .agg(F.min_by(F.struct(*cols), F.struct("loaded_at", *[F.col(c).cast("string") for c in cols])).alias("r"))
+               .agg(F.min_by(F.struct(*cols), order).alias("r"))
                .select("invoice_id", "line_no", "r.*"))
 
 
