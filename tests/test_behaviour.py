@@ -1,3 +1,5 @@
+"""Behaviour features on small invoice rows made up for the test."""
+
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.behaviour import compute_basket, compute_timing

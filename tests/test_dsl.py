@@ -1,3 +1,5 @@
+"""Declarative features on six invoice rows made up for the test."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""Parsing rules on raw text values made up for the test, odd values included."""
+
 import datetime as dt
 
 from lapsewatch.functions.dates import parse_date

@@ -1,3 +1,5 @@
+"""Churn labels and splits on dealer rows made up for the test."""
+
 import pytest
 
 from lapsewatch.operators.labels import cutoff_or_fail, last_event_labels, prediction_labels, stratify

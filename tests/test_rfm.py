@@ -1,3 +1,5 @@
+"""RFM and gap features on small dealer rows made up for the test."""
+
 from lapsewatch.operators import events as ev
 from lapsewatch.operators.rfm import compute_rfm, derive_window
 

@@ -1,3 +1,5 @@
+"""Scoring rules on probabilities and metrics made up for the test."""
+
 from pyspark.sql import functions as F
 
 from lapsewatch.plans.scoring import (ACTION_DEFAULT, ACTION_LOYALTY_POINTS, ACTION_PAYMENT_TERMS, ACTION_VISIT, action_for,

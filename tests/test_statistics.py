@@ -1,3 +1,5 @@
+"""AUC, KS, ranks and quantiles against brute force on random values made up for the test."""
+
 import random
 
 import numpy as np
