@@ -13,14 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.session import checkpoint_dir
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        ckpt = spark.conf.get("spark.checkpoint.dir", None)
-        if not ckpt:
-            raise RuntimeError("exact ranking needs spark.checkpoint.dir (a shared folder)")
-        spark.sparkContext.setCheckpointDir(ckpt)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -25,13 +25,39 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set on the context if only the setting names it.
+
+    On a cluster ``spark.checkpoint.dir`` must name shared storage.  In local
+    mode (one machine) a fresh scratch folder is used when nothing is set.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        import tempfile
+        configured = tempfile.mkdtemp(prefix="lapsewatch-ckpt-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for written tables: ``lapsewatch.output.dir`` or, failing that,
     a ``lapsewatch`` folder under the cluster's ``spark.checkpoint.dir``."""
     root = spark.conf.get(OUTPUT_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    ckpt = spark.conf.get("spark.checkpoint.dir", None)
+    if not ckpt and (spark.sparkContext.getCheckpointDir() or _is_local(spark)):
+        ckpt = checkpoint_dir(spark).rsplit("/", 1)[0]
     if not ckpt:
         raise RuntimeError(
             f"no output location: set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder"
