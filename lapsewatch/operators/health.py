@@ -87,6 +87,21 @@ def territory_rep_coverage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep_coverage_gaps(invoice_events(spark, data_dir), visits, reps)
 
 
+def credit_block_churn_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dealer ever blocked in the month-end credit snapshots: first block date, last invoice date, the
+    days from block to last purchase (negative when buying stopped before the block) and its 90-day
+    last-event churn label -- whether credit blocks precede churn."""
+    snaps = load(spark, data_dir, "credit_snapshots").where(F.col("dealer_id").isNotNull())
+    blocks = snaps.where(F.upper(F.trim("block_flag")) == "Y").groupBy("dealer_id").agg(F.min("as_of_date").alias("first_block_date"))
+    events = invoice_events(spark, data_dir)
+    t = events.agg(F.max("d").alias("_t"))
+    last = ev.with_bounds(events.groupBy("dealer_id").agg(F.max("d").alias("last_invoice_date")), t).select(
+        "dealer_id", "last_invoice_date", (F.col("last_invoice_date") < F.date_sub("_t", 90)).cast("int").alias("churn_label"))
+    x = blocks.join(last, "dealer_id", "left")
+    return x.select("dealer_id", "first_block_date", "last_invoice_date",
+                    F.datediff("last_invoice_date", "first_block_date").alias("days_block_to_last_invoice"), "churn_label")
+
+
 # Reference SQL (DuckDB): claim value against purchase value.
 CLAIMS_VALUE_RATE_SQL = """
 WITH c AS (SELECT * FROM claims QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY submitted_at DESC) = 1),
@@ -115,6 +130,16 @@ SELECT rep sales_rep_id, count(*)::BIGINT active_dealers, count(*) FILTER (WHERE
 """
 
 
+# Reference SQL (DuckDB): credit blocks against the last purchase.
+CREDIT_BLOCK_CHURN_LAG_SQL = f"""
+WITH {DUCK_EVENTS},
+b AS (SELECT dealer_id, min(as_of_date) first_block_date FROM credit_snapshots
+      WHERE dealer_id IS NOT NULL AND upper(trim(block_flag)) = 'Y' GROUP BY 1),
+l AS (SELECT dealer_id, max(d) last_invoice_date, CAST(max(d) < (SELECT max(d) FROM e) - 90 AS INTEGER) churn_label FROM e GROUP BY 1)
+SELECT b.dealer_id, first_block_date, last_invoice_date, (last_invoice_date - first_block_date)::INTEGER days_block_to_last_invoice,
+  churn_label FROM b LEFT JOIN l USING (dealer_id)
+"""
+
 # Reference SQL (DuckDB): coverage holes per sales rep.
 TERRITORY_REP_COVERAGE_GAP_SQL = _coverage_sql()
 
