@@ -122,7 +122,8 @@ def fit_models(matrix: DataFrame, features: list[str], names=MODEL_NAMES, seed:
         raise ValueError("training needs both classes")
     # tree learners iterate over the cached rows many times: one partition per ~200k dealers
     parts = max(1, min(spark_parallelism(matrix), sum(counts.values()) // 200_000 + 1))
-    train = train.coalesce(parts).cache()
+    # a fixed row order inside each partition makes seeded sampling, and so the fitted models, reproducible
+    train = train.coalesce(parts).sortWithinPartitions("dealer_id").cache()
     def fit_one(name):
         model = learner(name).fit(train)
         result = metrics(score(model, test))
