@@ -16,6 +16,7 @@ from lapsewatch.plans.explain import compile_ensemble, contributions
 from lapsewatch.plans.matrix import BASKET_COLUMNS, SECONDARY_FEATURES, TIMING_COLUMNS, invoice_matrix
 from lapsewatch.plans.training import TrainedSet, importances, load_model, output_root, score, trained
 from lapsewatch.session import write_table
+from lapsewatch.sources.schemas import ROLES
 from lapsewatch.sources.tables import load
 
 # Secondary catalogs behind the call list (loyalty, service, field force) and the importance report (plus claims).
@@ -38,14 +39,30 @@ ACTION_PAYMENT_TERMS = "Review payment terms. Credit pressure may be a factor."
 ACTION_DEFAULT = "Review account and schedule contact."
 
 
-def feature_tier(name: str) -> int:
-    """1 transaction (RFM, trends, gaps, timing), 2 product/category/channel/region/quantity, 3 secondary source, 4 other."""
+# Column roles that make a field feature a transaction (1) or a product-side (2) feature.
+TRANSACTION_ROLES = ("customer_id", "transaction_date", "amount")
+PRODUCT_ROLES = ("product", "category", "channel", "region", "quantity")
+
+
+def feature_tier(name: str, roles: dict[str, str] | None = None) -> int:
+    """1 transaction (RFM, trends, gaps, timing), 2 product/category/channel/region/quantity, 3 secondary source, 4 other.
+
+    Field-engine features (``<column>_<stat>``) take the tier of the role of the first mapped column,
+    in column order, whose name prefixes the feature.
+    """
     if name in TRANSACTION_FEATURES:
         return 1
     if name in PRODUCT_FEATURES:
         return 2
     if name in SECONDARY_NAMES or name == "gap_vs_personal_median" or "_x_" in name:
         return 3
+    for column, role in (roles if roles is not None else ROLES["invoice_lines"]).items():
+        if name.startswith(column + "_"):
+            if role in TRANSACTION_ROLES:
+                return 1
+            if role in PRODUCT_ROLES:
+                return 2
+            return 4 if role == "other" else 3
     return 4
 
 

@@ -45,6 +45,11 @@ def test_actions_follow_first_matching_driver(spark):
 def test_feature_tiers():
     assert feature_tier("recency") == 1 and feature_tier("basket_diversity") == 2
     assert feature_tier("csat_trend") == 3 and feature_tier("something_else") == 4
+    assert feature_tier("net_amount_mean") == 1 and feature_tier("category_diversity") == 2
+    assert feature_tier("scheme_name_shift") == 4
+    roles = {"amount": "amount", "amount_tax": "other", "visit_date": "visit_date"}
+    assert feature_tier("amount_tax_mean", roles) == 1  # the first prefix in column order wins
+    assert feature_tier("visit_date_recency", roles) == 3
 
 
 def test_lift_and_calibration_on_given_scores(spark):
