@@ -292,6 +292,7 @@ def monthly_rescoring_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        # dynamic mode: only the partition of this scored_on date is replaced; other dates stay
         calls.write.mode("overwrite").partitionBy("scored_on").parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -159,14 +160,15 @@ def trained(spark: SparkSession, data_dir: str, with_secondary=False, window_day
     # the matrix plan joins many sources; write it once so the fits never recompute it
     matrix = write_table(matrix, spark, f"feature_matrix/{tag}")
     ts = fit_models(matrix, feats)
-    base = f"{output_root(spark)}/models/{key}"
+    # each training run saves into its own folder; earlier runs' models stay untouched
+    base = f"{output_root(spark)}/models/{key}/run-{uuid.uuid4().hex[:12]}"
     for name, model in ts.models.items():
         path = f"{base}/{name}"
-        model.write().overwrite().save(path)
+        model.write().save(path)
         ts.paths[name] = path
     meta = {"features": ts.features, "champion": ts.champion, "window_days": window_days, "secondary": sources,
             "models": {n: ts.paths[n] for n in ts.models}}
-    spark.createDataFrame([(json.dumps(meta),)], "meta STRING").coalesce(1).write.mode("overwrite").text(f"{base}/meta")
+    spark.createDataFrame([(json.dumps(meta),)], "meta STRING").coalesce(1).write.text(f"{base}/meta")
     ts.paths["meta"] = f"{base}/meta"
     _MEMO[key] = ts
     return ts
