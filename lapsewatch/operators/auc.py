@@ -40,15 +40,15 @@ def safe_auc(auc_table: DataFrame, min_rows: int = 20, neutral: float | None = 0
     return auc_table.withColumn("auc", F.when(thin, F.lit(neutral).cast("double")).otherwise(F.col("auc")))
 
 
-def binned_auc(long: DataFrame, bins: int = 400, key: str = "feature", value: str = "value", label: str = "label",
+def binned_auc(long: DataFrame, bins: int = 1000, key: str = "feature", value: str = "value", label: str = "label",
                accuracy: int = 10000) -> DataFrame:
     """Approximate AUC with equal-frequency bins from ``percentile_approx``.
 
     Only distinct values that share a bin are mis-ordered (counted as ties), so
     the absolute error is at most half the share of positive-negative pairs inside
     one bin: about ``1 / (2 * bins * min class share)`` plus the quantile error
-    (``1 / accuracy``), under 0.005 for 400 bins unless a class is rarer than
-    about 1 in 4.  Memory per feature is bounded by ``bins``; each row is placed
+    (``1 / accuracy``), within 0.005 for 1000 bins unless a class is rarer than
+    about 1 in 10.  Memory per feature is bounded by ``bins``; each row is placed
     with ``bins`` comparisons.
     """
     probs = F.array(*[F.lit(i / bins) for i in range(1, bins)])
