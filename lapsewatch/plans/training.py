@@ -109,8 +109,12 @@ def spark_parallelism(df: DataFrame) -> int:
     return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
-def fit_models(matrix: DataFrame, features: list[str], names=MODEL_NAMES, seed: int = SEED) -> TrainedSet:
-    """Split 80/20 (stratified), fit each learner on the train part, evaluate on the hold-out."""
+def fit_models(matrix: DataFrame, features: list[str], names=MODEL_NAMES, seed: int = SEED,
+               trees: int | None = None, depth: int | None = None) -> TrainedSet:
+    """Split 80/20 (stratified), fit each learner on the train part, evaluate on the hold-out.
+
+    ``trees`` / ``depth`` override the learners' defaults (100 x 5 boosted, 100 x 8 forest).
+    """
     data, kept = prepare(matrix, features)
     split = stratify(data.select("dealer_id", "churn_label"), seed)
     assembled = VectorAssembler(inputCols=kept, outputCol="features").transform(
@@ -126,7 +130,7 @@ def fit_models(matrix: DataFrame, features: list[str], names=MODEL_NAMES, seed:
     # a fixed row order inside each partition makes seeded sampling, and so the fitted models, reproducible
     train = train.coalesce(parts).sortWithinPartitions("dealer_id").cache()
     def fit_one(name):
-        model = learner(name).fit(train)
+        model = learner(name, trees, depth).fit(train)
         result = metrics(score(model, test))
         result["n_features"] = len(kept)
         return model, result
