@@ -38,9 +38,11 @@ def test_exact_auc_matches_pair_counting(spark, scored, small_rows, monkeypatch)
         assert abs(got[f] - want) < 1e-12
 
 
-def test_binned_auc_is_close(spark, scored):
+@pytest.mark.parametrize("bins", [500, None])
+def test_binned_auc_is_close(spark, scored, bins):
     df, rows = scored
-    got = {x.feature: x.auc for x in binned_auc(df, bins=500).collect()}
+    table = binned_auc(df, bins=bins) if bins else binned_auc(df)
+    got = {x.feature: x.auc for x in table.collect()}
     for f in "abc":
         assert abs(got[f] - brute_auc([(v, int(l)) for g, v, l in rows if g == f])) < 0.005
 
