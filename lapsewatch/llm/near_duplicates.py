@@ -225,6 +225,14 @@ class NearDuplicates:
         ``component_id`` is the smallest doc_id that links lead to, and ``kept`` marks the row that has it.
         Repeated rows each get their own result; a null doc_id is ignored when the smallest one is taken.
         """
+        rows, ids = self._groups(docs)
+        return rows.select("doc_id", "n_shingles", "cls").join(ids, "cls", "left").select(
+            "doc_id", "n_shingles",
+            F.when(F.col("cls").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+    def _groups(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sketch of each row, and ``(cls, component_id, chosen)``: whether a class has its component's document to keep."""
         spark = docs.sparkSession
         checkpoint_dir(spark)
         rows = write_table(self.sketches(docs), spark, "near_duplicates/sketches")
@@ -237,12 +245,36 @@ class NearDuplicates:
         groups = connected_components(self.links(docs, classes))
         labelled = classes.select("cls", "doc_id").join(groups.withColumnRenamed("node", "cls"), "cls", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "cls"))
-        smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        ids = labelled.join(smallest, "component").select("cls", "component_id")
-        return rows.select("doc_id", "n_shingles", "cls").join(ids, "cls", "left").select(
-            "doc_id", "n_shingles",
-            F.when(F.col("cls").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        best = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "cls"))
+        smallest = labelled.groupBy("component").agg(best.alias("best"))
+        return rows, labelled.join(smallest, "component").select(
+            "cls", F.col("best.doc_id").alias("component_id"), (F.col("cls") == F.col("best.cls")).alias("chosen")
+        )
+
+    def distinct_documents(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with one row of each group of near copies; texts without words all stay.
+
+        The row with the smallest doc_id stays; of repeated rows with this id, any one.
+        """
+        _, ids = self._groups(docs)
+        marked = self.with_class(docs)
+        single = marked.filter("_cls is null").drop("_cls")
+        chosen = marked.join(ids.filter("chosen").select(F.col("cls").alias("_cls"), "component_id"), "_cls")
+        first = chosen.filter(F.col("doc_id").cast("long").eqNullSafe(F.col("component_id"))).dropDuplicates(["_cls"])
+        return first.select(docs.columns).unionByName(single)
+
+    def with_class(self, docs: DataFrame) -> DataFrame:
+        """``docs`` and the hash of each row's shingle set as ``_cls``; null for texts without words."""
+        width = self.width
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hasher = WordHasher(BLANK_SEPARATED)
+            for batch in batches:
+                words, bounds = hasher(batch.column(batch.schema.names.index("text")))
+                classes = [_class_id(shingle_set(words[a:b], width)) if b > a else None for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(classes, pa.int64())], [*batch.schema.names, "_cls"])
+
+        return docs.mapInArrow(mark, docs.select("*", F.lit(None).cast("long").alias("_cls")).schema)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def votes() -> Column:
         rule(F.col("n_words"), 20, 50),
         rule(F.col("n_repeat_words") / words, 0.5, 0.2),
         rule(F.col("n_symbols") / words, 0.3, 0.05),
-        rule(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.3, 0.05),
+        rule(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.6, 0.1),
         rule(F.col("capitals") / chars, 0.5, 0.2),
         F.when(chars / words > 20, -1).when(chars / words < 1.5, -1).when((chars / words).between(2.5, 12), 1).otherwise(0),
     )
@@ -111,7 +111,7 @@ class LabelModel:
         """Expectation maximisation on the counts of vote patterns of all rows (3 ** rules patterns at most)."""
         rows = [(r["votes"], r["count"]) for r in docs.groupBy(F.col("quality.votes").alias("votes")).count().collect()]
         rules, total = len(rows[0][0]) if rows else RULES, sum(n for _, n in rows)
-        prior_bad, prior_good = [0.4, 0.1, 0.5], [0.01, 0.09, 0.9]
+        prior_bad, prior_good = [0.2, 0.05, 0.75], [0.005, 0.045, 0.95]  # a bad text has about one fault
         model = cls(0.8, [prior_bad] * rules, [prior_good] * rules)
         for _ in range(rounds if rows else 0):
             bad, good = ([[10 * x for x in prior] for _ in range(rules)] for prior in (prior_bad, prior_good))
@@ -122,9 +122,16 @@ class LabelModel:
                 for j, x in enumerate(v):
                     bad[j][x + 1] += n * (1 - p)
                     good[j][x + 1] += n * p
-            model = cls(min(0.99, max(0.01, share)), *([[x / sum(row) for x in row] for row in table] for table in (bad, good)))
+            bad, good = ([[x / sum(row) for x in row] for row in table] for table in (bad, good))
+            model = cls(min(0.99, max(0.01, share)), bad, [cls._sound(row) for row in good])
         return model
 
+    @staticmethod
+    def _sound(row: list[float], most: float = 0.01) -> list[float]:
+        """No rule may be thought to vote against more than 1 % of good texts, or one fault could pass for good style."""
+        against = min(row[0], most)
+        return [against, *(x * (1 - against) / (1 - row[0]) for x in row[1:])]
+
     def _weights(self) -> list[list[float]]:
         """Log-odds of each vote; a vote against a text never speaks for it, nor the reverse."""
         raw = [[math.log(g / b) for g, b in zip(*rows)] for rows in zip(self.good, self.bad)]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.spans import SPANS, Span, of_kind, outside, written
+from lapsewatch.llm.spans import SPANS, Span, masked, of_kind, outside, written
 
 KINDS = ["assign", "access", "hex"]
 ALL_KINDS = [*KINDS, "format"]
@@ -198,6 +198,23 @@ def secrets(docs: DataFrame, training_rows: int = 500) -> DataFrame:
     return texts.mapInArrow(find, f"doc_id long, base {SPANS}, added {SPANS}")
 
 
+def mask_secrets(docs: DataFrame, training_rows: int = 500) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by its kind in brackets; all rows and other columns stay."""
+    model = fit_formats(docs.select(F.col("text").cast("string")), training_rows)
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, texts = batch.schema.names.index("text"), []
+            for value in batch.column(batch.schema.names.index("text")):
+                text = value.as_py()
+                found = find_patterns(text or "")
+                found += model.more(text or "", found) if model else []
+                texts.append(masked(text, found) if found else text)
+            yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
+
+    return docs.mapInArrow(mask, docs.schema)
+
+
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document: counts of the base kinds, a digest of their places, and all spans."""
     found = secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
 from lapsewatch.llm.bpe import BoundedCache, PrefixEncoder
 
@@ -68,7 +68,6 @@ def encode_pieces(docs: DataFrame, model_file: str, column: str = "text") -> Dat
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     kept = docs.drop("piece_ids", "n_pieces")
-    schema = kept.schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = PieceTransducer(model.value)
@@ -81,7 +80,7 @@ def encode_pieces(docs: DataFrame, model_file: str, column: str = "text") -> Dat
                 ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 yield pa.RecordBatch.from_arrays([*part.columns, ids, pa.array(sizes)], [*part.schema.names, "piece_ids", "n_pieces"])
 
-    return kept.mapInArrow(encode, schema.add("piece_ids", "array<int>").add("n_pieces", "long"))
+    return kept.mapInArrow(encode, kept.schema.add("piece_ids", ArrayType(IntegerType())).add("n_pieces", LongType()))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, key: str = "doc_id") -> DataFrame:
@@ -96,7 +95,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, key: str = "doc_id") -> D
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], [key, "text"])
 
     kept = encoded.select(key, "piece_ids")
-    return kept.mapInArrow(decode, kept.select(key).schema.add("text", "string"))
+    return kept.mapInArrow(decode, kept.select(key).schema.add("text", StringType()))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
