@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.components import connected_components
@@ -30,7 +30,7 @@ from lapsewatch.llm.words import BLANK_SEPARATED, WordHasher, shingle_set
 from lapsewatch.session import checkpoint_dir, write_table
 
 #: Around a leader, members up to distance SETTLED are done once their differences are joined.
-SETTLED = 0.4
+SETTLED = 0.5
 SKETCH = "doc_id long, n_shingles long, cls long, signature array<int>"
 
 
@@ -61,6 +61,11 @@ def _rows(column: pa.Array) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(offsets, offsets[1:])]
 
 
+def _agreeing() -> Column:
+    """On how many coordinates the signatures ``s_a`` and ``s_b`` agree."""
+    return F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x == y), lambda same: same))
+
+
 @dataclass(frozen=True)
 class NearDuplicates:
     """Groups documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` % or more.
@@ -152,8 +157,7 @@ class NearDuplicates:
                 yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similar", "size_a", "size_b", "removed", "added"])
 
         sides = [classes.select(F.col("cls").alias(k), F.col("signature").alias(f"s_{k}")) for k in "ab"]
-        agree = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x == y), lambda same: same))
-        close = pairs.join(sides[0], "a").join(sides[1], "b").filter(agree >= matches).select("a", "b")
+        close = pairs.join(sides[0], "a").join(sides[1], "b").filter(_agreeing() >= matches).select("a", "b")
         full = [sets.select(F.col("cls").alias(k), F.col("shingles").alias(f"x_{k}")) for k in "ab"]
         return close.join(full[0], "a").join(full[1], "b").select("a", "b", "x_a", "x_b").mapInArrow(
             measure, "a long, b long, similar boolean, size_a long, size_b long, removed array<long>, added array<long>"
@@ -177,7 +181,7 @@ class NearDuplicates:
         rest = members.filter("cls <> leader").join(
             settled.select(F.col("a").alias("leader"), F.col("b").alias("cls")), ["leader", "cls"], "left_anti"
         )
-        pairs = self._sharing_differences(around).unionByName(self._within_lists(rest)).distinct()
+        pairs = self._sharing_differences(around).unionByName(self._within_lists(rest, classes)).distinct()
         more = self.compare(pairs, classes, sets, self.similarity)
         return around.unionByName(more).filter("similar").select("a", "b")
 
@@ -185,39 +189,40 @@ class NearDuplicates:
         """Pairs around one leader that can be similar although one of them, ``x``, is not similar to the leader.
 
         With d as the number of differences from the leader and r = (1 - s) / (1 + s), similar sets have at
-        most r (|x| + |y|) differences from each other.  So x and y share c >= (d_x + d_y - r (|x| + |y|)) / 2
-        differences, which is more than (d_y + r (|leader| - |y|)) / 2 as x is not similar to the leader.  Hence
-        they share one of any d_y - c + 1 differences of y; added shingles are taken first, as few members have
-        the same ones.
+        most r (|x| + |y|) differences from each other.  So x and y share at least
+        c = (d_x + d_y - r (|x| + |y|)) / 2 differences.  With all differences in one order, rarest first, the
+        first one they share is among the first d_x - c + 1 of x and the first d_y - c + 1 of y.  What many
+        members have in common, such as a passage that the leader lacks, comes late and is not joined on.
         """
         r = (1 - self.similarity) / (1 + self.similarity)
-        sized = around.select(
-            "a", "b", "similar", "size_b", "removed", "added", F.size("removed").alias("lost"),
-            (F.size("removed") + F.size("added")).alias("d"),
-            ((F.size("removed") + F.size("added") + r * (F.col("size_a") - F.col("size_b"))) / 2 - 1e-6).alias("half"),
-        )
-        taken = F.greatest(F.lit(1), F.col("d") - F.floor("half").cast("int"))
-        other = sized.select(
-            "a", F.col("b").alias("y"), F.col("size_b").alias("size_y"), F.col("d").alias("d_y"), "lost", F.size("added").alias("new"),
-            F.posexplode(F.slice(F.concat("added", "removed"), F.lit(1), taken)).alias("at", "shingle"),
-        )
-        apart = sized.filter("not similar").select(
-            "a", F.col("b").alias("x"), F.col("size_b").alias("size_x"), F.col("d").alias("d_x"),
-            F.explode(F.concat("added", "removed")).alias("shingle"),
-        )
-        needed = F.col("d_x") + F.col("d_y") - r * (F.col("size_x") + F.col("size_y")) - 1e-6
-        most = F.when(F.col("at") < F.col("new"), F.least("d_x", "d_y")).otherwise(F.col("lost"))  # no added one shared
-        met = apart.join(other, ["a", "shingle"]).filter((F.col("x") != F.col("y")) & (2 * most >= needed))
-        return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-
-    @staticmethod
-    def _within_lists(rest: DataFrame) -> DataFrame:
-        """All pairs of what is far from its leader, each from the first list that both are in."""
+        groups = around.groupBy("a").agg(F.count("*").alias("n"), F.min("similar").alias("all")).filter("n > 1 and not all").select("a")
+        members = around.join(groups, "a")
+        d = F.size("removed") + F.size("added")
+        each = members.select("a", "b", F.explode(F.concat("added", "removed")).alias("shingle"))
+        shared = each.groupBy("a", "shingle").count().filter("count > 1")
+        ranked = each.join(shared, ["a", "shingle"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("found"))
+        sized = members.select("a", "b", "similar", "size_a", "size_b", d.alias("d")).join(ranked, ["a", "b"])
+        # the smallest c over all partners; differences that no other member has come first and are not listed
+        c = F.floor((F.col("d") - r * F.when(F.col("similar"), F.col("size_b") - F.col("size_a")).otherwise(F.col("size_a") + F.col("size_b"))) / 2 - 1e-6)
+        alone = F.col("d") - F.size("found")
+        taken = F.greatest(F.lit(0), F.col("d") - F.greatest(F.lit(1), c).cast("int") + 1 - alone)
+        posted = sized.select(
+            "a", "b", "similar", "size_b", "d", alone.alias("alone"), F.posexplode(F.slice("found", F.lit(1), taken)).alias("at", "v")
+        ).select("a", "b", "similar", F.col("v.shingle").alias("shingle"), F.col("size_b").alias("size"), "d", (F.col("at") + F.col("alone")).alias("at"))
+        x, y = (posted.select("a", "shingle", *[F.col(k).alias(f"{k}_{side}") for k in ("b", "similar", "size", "d", "at")]) for side in "xy")
+        least = F.greatest(F.lit(1.0), (F.col("d_x") + F.col("d_y") - r * (F.col("size_x") + F.col("size_y"))) / 2 - 1e-6)
+        first = (F.col("at_x") <= F.col("d_x") - least) & (F.col("at_y") <= F.col("d_y") - least)
+        met = x.filter("not similar_x").join(y, ["a", "shingle"]).filter((F.col("similar_y") | (F.col("b_x") < F.col("b_y"))) & first)
+        return met.select(F.least("b_x", "b_y").alias("a"), F.greatest("b_x", "b_y").alias("b")).distinct()
+
+    def _within_lists(self, rest: DataFrame, classes: DataFrame) -> DataFrame:
+        """Pairs of what is far from its leader, each from the first list that both are in, if their signatures agree enough."""
         keys = rest.groupBy("cls").agg(F.sort_array(F.collect_set("key")).alias("keys"))  # at most one per coordinate
-        full = rest.select("key", "cls").join(keys, "cls")
-        x, y = (full.select("key", F.col("cls").alias(k), F.col("keys").alias(f"keys_{k}")) for k in "ab")
+        full = rest.select("key", "cls").join(keys, "cls").join(classes.select("cls", F.col("signature").alias("s")), "cls")
+        x, y = (full.select("key", F.col("cls").alias(k), F.col("keys").alias(f"keys_{k}"), F.col("s").alias(f"s_{k}")) for k in "ab")
         first = F.element_at(F.array_intersect("keys_a", "keys_b"), 1) == F.col("key")
-        return x.join(y, "key").filter((F.col("a") < F.col("b")) & first).select("a", "b")
+        enough = _agreeing() >= least_matches(self.similarity, self.coordinates)
+        return x.join(y, "key").filter((F.col("a") < F.col("b")) & first & enough).select("a", "b")
 
     def __call__(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_shingles, component_id, kept`` for each row of ``docs(doc_id, text)``.

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from lapsewatch.llm.bpe import BoundedCache, PrefixEncoder
 
@@ -80,7 +80,7 @@ def encode_pieces(docs: DataFrame, model_file: str, column: str = "text") -> Dat
                 ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 yield pa.RecordBatch.from_arrays([*part.columns, ids, pa.array(sizes)], [*part.schema.names, "piece_ids", "n_pieces"])
 
-    return kept.mapInArrow(encode, kept.schema.add("piece_ids", ArrayType(IntegerType())).add("n_pieces", LongType()))
+    return kept.mapInArrow(encode, StructType([*kept.schema, StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", LongType())]))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, key: str = "doc_id") -> DataFrame:
@@ -95,7 +95,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, key: str = "doc_id") -> D
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], [key, "text"])
 
     kept = encoded.select(key, "piece_ids")
-    return kept.mapInArrow(decode, kept.select(key).schema.add("text", StringType()))
+    return kept.mapInArrow(decode, StructType([kept.schema[key], StructField("text", StringType())]))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
