@@ -85,7 +85,7 @@ class PrefixEncoder:
 class BoundedCache(dict):
     """Values by key, computed when missing; emptied when full, so that memory stays bounded."""
 
-    def __init__(self, compute: Callable, entries: int = 500_000, longest: int = 48):
+    def __init__(self, compute: Callable, entries: int = 800_000, longest: int = 48):
         super().__init__()
         self.compute, self.entries, self.longest = compute, entries, longest
 

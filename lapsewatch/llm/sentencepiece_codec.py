@@ -41,7 +41,7 @@ class PieceTransducer:
             raise ValueError("the model has pieces that span words")
         weight = {p: -source.get_score(i) for p, i in self.ids.items()}
         self.lattice = PrefixEncoder(self.ids, lambda a, b: weight.get(a + b))
-        self.paths = BoundedCache(self._path, 200_000)
+        self.paths = BoundedCache(self._path, 800_000)
         self.words = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
         self.text = {i: p.replace(BLANK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
 
