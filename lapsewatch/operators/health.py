@@ -24,7 +24,7 @@ def claims_value_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     per = claims.groupBy("dealer_id").agg(
         F.count(F.lit(1)).alias("claims"), F.coalesce(F.sum("claim_amount"), F.lit(0.0)).alias("claimed_value"),
         F.coalesce(F.sum("approved_amount"), F.lit(0.0)).alias("approved_value"))
-    revenue = load(spark, data_dir, "invoice_lines").where(F.col("dealer_id").isNotNull()).groupBy("dealer_id").agg(
+    revenue = load(spark, data_dir, "invoice_lines").dropDuplicates(["invoice_id", "line_no"]).where(F.col("dealer_id").isNotNull()).groupBy("dealer_id").agg(
         F.coalesce(F.sum("net_amount"), F.lit(0.0)).alias("net_revenue"))
     x = per.join(revenue, "dealer_id", "left")
     return x.select("dealer_id", "claims", "claimed_value", "approved_value",
@@ -37,11 +37,13 @@ def cadence_breaks(events: DataFrame, trailing: int = 6, drop_share: float = 0.5
     """Per dealer: the first month (after ``trailing`` months of history) whose purchase lines fall below
     ``drop_share`` of the trailing monthly mean; NULL when the rhythm never breaks.
 
-    Months without purchases count as 0 up to the latest month of the data.  The
+    Months without purchases count as 0 up to the latest complete month of the data; a month that
+    the data end in the middle of is left out.  The
     month grid is per dealer and bounded by the calendar, so the window is small.
     """
     monthly = events.groupBy("dealer_id", F.trunc("d", "month").alias("month")).agg(F.count(F.lit(1)).alias("lines"))
-    last = events.agg(F.trunc(F.max("d"), "month").alias("_last"))
+    last = events.agg(F.trunc(F.date_sub(F.trunc(F.date_add(F.max("d"), 1), "month"), 1), "month").alias("_last"))
+    monthly = monthly.join(F.broadcast(last), F.col("month") <= F.col("_last")).drop("_last")
     spans = monthly.groupBy("dealer_id").agg(F.min("month").alias("_first")).crossJoin(F.broadcast(last))
     grid = spans.select("dealer_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     full = grid.join(monthly, ["dealer_id", "month"], "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
@@ -107,7 +109,8 @@ CLAIMS_VALUE_RATE_SQL = """
 WITH c AS (SELECT * FROM claims QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY submitted_at DESC) = 1),
 p AS (SELECT dealer_id, count(*)::BIGINT claims, coalesce(sum(claim_amount), 0) claimed_value,
              coalesce(sum(approved_amount), 0) approved_value FROM c WHERE dealer_id IS NOT NULL GROUP BY 1),
-r AS (SELECT dealer_id, coalesce(sum(net_amount), 0) net_revenue FROM invoice_lines WHERE dealer_id IS NOT NULL GROUP BY 1)
+r AS (SELECT dealer_id, coalesce(sum(net_amount), 0) net_revenue
+      FROM (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines) WHERE dealer_id IS NOT NULL GROUP BY 1)
 SELECT p.*, CASE WHEN claimed_value <> 0 THEN approved_value / claimed_value END approval_rate, r.net_revenue,
   CASE WHEN r.net_revenue > 0 THEN claimed_value / r.net_revenue END claim_value_rate
 FROM p LEFT JOIN r USING (dealer_id)
@@ -146,8 +149,9 @@ TERRITORY_REP_COVERAGE_GAP_SQL = _coverage_sql()
 # Reference SQL (DuckDB): first cadence break per dealer.
 DEALER_PURCHASE_CADENCE_BREAKS_SQL = f"""
 WITH {DUCK_EVENTS},
-m AS (SELECT dealer_id, date_trunc('month', d) AS month, count(*) lines FROM e GROUP BY ALL),
-g AS (SELECT s.dealer_id, unnest(generate_series(s.f, (SELECT date_trunc('month', max(d)) FROM e), INTERVAL 1 MONTH))::DATE AS month
+z AS (SELECT date_trunc('month', date_trunc('month', max(d) + 1) - INTERVAL 1 DAY) last_month FROM e),
+m AS (SELECT dealer_id, date_trunc('month', d) AS month, count(*) lines FROM e, z WHERE date_trunc('month', d) <= last_month GROUP BY ALL),
+g AS (SELECT s.dealer_id, unnest(generate_series(s.f, (SELECT last_month FROM z), INTERVAL 1 MONTH))::DATE AS month
       FROM (SELECT dealer_id, min(month) f FROM m GROUP BY 1) s),
 f AS (SELECT g.dealer_id, g.month, coalesce(m.lines, 0) lines FROM g LEFT JOIN m ON g.dealer_id = m.dealer_id AND g.month = m.month),
 w AS (SELECT *, row_number() OVER (PARTITION BY dealer_id ORDER BY month) idx,

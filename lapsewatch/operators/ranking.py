@@ -21,24 +21,12 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Inputs with at most this many rows take a plain window: even one group of
-# them fits a single task comfortably, and a count is cheaper than a checkpoint.
-SMALL_INPUT_ROWS = 2_000_000
-
-
-def prefix_sums(df: DataFrame, order: list[Column], group: list[str] | None, values: list[str],
-                small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+def prefix_sums(df: DataFrame, order: list[Column], group: list[str] | None, values: list[str]) -> DataFrame:
     """Adds ``<v>_cum``: inclusive running sum of each column in ``values`` within ``group`` in ``order``.
 
-    Group columns must be non-null.  ``order`` should be unique within a group
-    for a reproducible result.  Inputs of at most ``small_rows`` rows use a
-    window directly; larger ones take the distributed path below.
+    Group columns must be non-null.  ``order`` should be unique within a group for a reproducible result.
     """
     group = group or []
-    if small_rows and df.count() <= small_rows:
-        part = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
-        w = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select("*", *[F.sum(v).over(w).alias(f"{v}_cum") for v in values])
     keys = [F.col(g) for g in group] + order
     parts = _checkpoint(df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()))
     w_local = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -59,7 +59,7 @@ def field_signature(spark: SparkSession, data_dir: str, window_days: int = 90) -
     rows = invoice_rows(spark, data_dir).cache()
     labels = last_event_labels(invoice_events(spark, data_dir), (window_days,)).select(
         "dealer_id", F.col("churn_label").alias("label")).cache()
-    num = [c for c in kinds["numeric"] if c != "line_no"] or kinds["numeric"]
+    num = kinds["numeric"]
 
     def numeric_part():
         if not num:

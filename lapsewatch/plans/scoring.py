@@ -30,13 +30,13 @@ TRANSACTION_FEATURES = {"recency", "frequency_30d", "frequency_60d", "frequency_
                         "frequency_trend", "monetary_trend", "gap_avg", "gap_std"} | (set(TIMING_COLUMNS) - PRODUCT_FEATURES)
 
 # Recommended actions by driver, tried in this order; the default applies when none matches.
-ACTION_LOYALTY_POINTS = "Check loyalty program engagement. Points activity has declined."
-ACTION_LOYALTY_TIER = "Tier downgrade detected. Consider retention offer."
-ACTION_SERVICE = "Open service complaints. Resolve before expecting orders."
-ACTION_WARRANTY = "Warranty expiring. Trigger renewal outreach."
-ACTION_VISIT = "Rep visit frequency has dropped. Schedule visit."
-ACTION_PAYMENT_TERMS = "Review payment terms. Credit pressure may be a factor."
-ACTION_DEFAULT = "Review account and schedule contact."
+ACTION_LOYALTY_POINTS = "Contractors near this dealer earn fewer points: ask what they buy elsewhere and offer a points campaign."
+ACTION_LOYALTY_TIER = "Members tied to this dealer are slipping in status: propose a way back to their former level."
+ACTION_SERVICE = "Complaints weigh on this dealer: settle the pending tickets, then talk about the next order."
+ACTION_WARRANTY = "Warranty cover drives this score: call about extending it."
+ACTION_VISIT = "Visits to this dealer matter here: put the dealer on the next route plan."
+ACTION_PAYMENT_TERMS = "Payment conditions stand out: check with finance whether they hold orders back."
+ACTION_DEFAULT = "No single cause stands out: look through the dealer's recent history before you call."
 
 
 # Column roles that make a field feature a transaction (1) or a product-side (2) feature.
@@ -154,7 +154,7 @@ def scored_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     source = F.create_map(*[x for f in ts.features for x in (F.lit(f), F.lit(TIER_NAMES[feature_tier(f)]))])
     with_source = calls.select("*", *[F.coalesce(F.element_at(source, F.col(f"top_feature_{i}")), F.lit("unknown"))
                                        .alias(f"top_feature_{i}_source") for i in (1, 2, 3)])
-    with_source.orderBy("rank").coalesce(1).write.option("header", True).csv(out)
+    with_source.orderBy("rank").write.option("header", True).csv(out)
     write_table(tier_counts(calls), spark, "call_list_tier_counts")
     return calls
 

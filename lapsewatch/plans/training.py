@@ -105,15 +105,16 @@ class TrainedSet:
         return max(self.results, key=lambda n: (self.results[n]["composite"], n == "gradient_boosting"))
 
 
-def spark_parallelism(df: DataFrame) -> int:
-    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+#: Tasks that share the training rows, dealt by dealer; the fitted models depend on it, so it does not follow the cluster.
+TRAINING_PARTITIONS = 8
 
 
 def fit_models(matrix: DataFrame, features: list[str], names=MODEL_NAMES, seed: int = SEED,
-               trees: int | None = None, depth: int | None = None) -> TrainedSet:
+               trees: int | None = None, depth: int | None = None, partitions: int = TRAINING_PARTITIONS) -> TrainedSet:
     """Split 80/20 (stratified), fit each learner on the train part, evaluate on the hold-out.
 
     ``trees`` / ``depth`` override the learners' defaults (100 x 5 boosted, 100 x 8 forest).
+    ``partitions`` is the number of tasks that share the training rows; raise it for many millions of dealers.
     """
     data, kept = prepare(matrix, features)
     split = stratify(data.select("dealer_id", "churn_label"), seed)
@@ -125,10 +126,8 @@ def fit_models(matrix: DataFrame, features: list[str], names=MODEL_NAMES, seed:
     counts = {r["churn_label"]: r["count"] for r in train.groupBy("churn_label").count().collect()}
     if len(counts) < 2:
         raise ValueError("training needs both classes")
-    # tree learners iterate over the cached rows many times: one partition per ~200k dealers
-    parts = max(1, min(spark_parallelism(matrix), sum(counts.values()) // 200_000 + 1))
-    # a fixed row order inside each partition makes seeded sampling, and so the fitted models, reproducible
-    train = train.coalesce(parts).sortWithinPartitions("dealer_id").cache()
+    # fixed partitions and a fixed row order make seeded sampling, and so the fitted models, reproducible on any cluster
+    train = train.repartition(partitions, "dealer_id").sortWithinPartitions("dealer_id").cache()
     def fit_one(name):
         model = learner(name, trees, depth).fit(train)
         result = metrics(score(model, test))

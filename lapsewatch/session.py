@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "lapsewatch.output.dir"
+OUTPUT_CONF = "spark.lapsewatch.output.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lapsewatch") -> SparkSession:
@@ -51,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for written tables: ``lapsewatch.output.dir`` or, failing that,
+    """Folder for written tables: ``spark.lapsewatch.output.dir`` or, failing that,
     a ``lapsewatch`` folder under the cluster's ``spark.checkpoint.dir``."""
     root = spark.conf.get(OUTPUT_CONF, None)
     if root:

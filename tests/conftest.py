@@ -28,7 +28,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("lapsewatch.output.dir", scratch + "/out")
+        session.conf.set("spark.lapsewatch.output.dir", scratch + "/out")
         session.sparkContext.setCheckpointDir(scratch + "/ckpt")
     yield session
 

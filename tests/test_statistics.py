@@ -27,10 +27,7 @@ def scored(spark):
     return spark.createDataFrame([(f, v, int(l)) for f, v, l in rows], "feature STRING, value DOUBLE, label INT"), rows
 
 
-@pytest.mark.parametrize("small_rows", [0, 2_000_000])
-def test_exact_auc_matches_pair_counting(spark, scored, small_rows, monkeypatch):
-    import lapsewatch.operators.ranking as r
-    monkeypatch.setattr(r, "SMALL_INPUT_ROWS", small_rows)
+def test_exact_auc_matches_pair_counting(spark, scored):
     df, rows = scored
     got = {x.feature: x.auc for x in exact_auc(df).collect()}
     for f in "abc":
@@ -62,7 +59,7 @@ def test_distributed_prefix_sums_and_rank(spark):
     rnd = random.Random(3)
     rows = [(g, i, rnd.randint(-5, 5)) for g in ("x", "y") for i in range(500)]
     df = spark.createDataFrame(rows, "g STRING, i INT, v INT").repartition(7)
-    out = prefix_sums(df, [F.col("i")], ["g"], ["v"], small_rows=0).collect()
+    out = prefix_sums(df, [F.col("i")], ["g"], ["v"]).collect()
     for g in ("x", "y"):
         vals = [v for gg, i, v in sorted(rows) if gg == g]
         cum = np.cumsum(vals)
