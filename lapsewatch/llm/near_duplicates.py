@@ -6,8 +6,8 @@
    one in a million).  So it is enough to post a class under its rarest coordinate values - the
    prefix - and to skip the long posting lists of values that common passages cause: a pair that
    agrees often enough meets in at least one prefix list.
-3. A list is not expanded into pairs.  All its members are compared with one leader, the class with
-   the most copies.  What lies close to the leader is described by its differences from it, and
+3. A list is not expanded into pairs.  All its members are compared with one leader, the class
+   whose signature values are the most common: in a group of near copies, the one at its centre.  What lies close to the leader is described by its differences from it, and
    two members similar to each other but not both to the leader must share some of these: they are
    found by joining on differences.  What lies far from the leader is compared within the rest of the list.
 4. Collisions on the whole signature filter the pairs, and full shingle sets confirm them.
@@ -31,6 +31,8 @@ from lapsewatch.session import checkpoint_dir, write_table
 
 #: Around a leader, members up to distance SETTLED are done once their differences are joined.
 SETTLED = 0.5
+#: Width of the bitmaps that tell sets of differences apart, in 64-bit words.
+BITMAP = 8
 SKETCH = "doc_id long, n_shingles long, cls long, signature array<int>"
 
 
@@ -61,6 +63,13 @@ def _rows(column: pa.Array) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(offsets, offsets[1:])]
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit per shingle, by its lowest bits; two sets differ in at least as many members as their bitmaps in bits."""
+    bits = np.zeros(64 * BITMAP, dtype=bool)
+    bits[shingles & (64 * BITMAP - 1)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _agreeing() -> Column:
     """On how many coordinates the signatures ``s_a`` and ``s_b`` agree."""
     return F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x == y), lambda same: same))
@@ -104,16 +113,21 @@ class NearDuplicates:
         return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketch, SKETCH)
 
     def prefix_lists(self, classes: DataFrame) -> DataFrame:
-        """``(key, cls, copies)``: each class under its rarest signature values, where another class has them too."""
+        """``(key, cls, reach)``: each class under its rarest signature values, where another class has them too.
+
+        ``reach`` is how often its signature values occur in all.
+        """
         postings = classes.select("cls", F.posexplode("signature").alias("at", "value")).select(
             "cls", (F.col("at").cast("long") * F.lit(2**32) + F.col("value")).alias("key")
         )
         shared = postings.groupBy("key").count().filter("count > 1")
         length = self.coordinates - least_matches(self.similarity, self.coordinates) + 1
-        ranked = postings.join(shared, "key").groupBy("cls").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("values"))
+        ranked = postings.join(shared, "key").groupBy("cls").agg(
+            F.sort_array(F.collect_list(F.struct("count", "key"))).alias("values"), F.sum("count").alias("reach")
+        )
         alone = F.lit(self.coordinates) - F.size("values")  # the rarest values are those of this class alone
-        prefix = ranked.select("cls", F.explode(F.slice("values", F.lit(1), F.greatest(F.lit(0), length - alone))).alias("v"))
-        return prefix.select("cls", F.col("v.key").alias("key")).join(classes.select("cls", "copies"), "cls")
+        prefix = ranked.select("cls", "reach", F.explode(F.slice("values", F.lit(1), F.greatest(F.lit(0), length - alone))).alias("v"))
+        return prefix.select("cls", F.col("v.key").alias("key"), "reach")
 
     def shingles(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
         """``(cls, shingles)`` of the classes in ``wanted(cls, doc_id)``, from the text of one document each."""
@@ -136,38 +150,39 @@ class NearDuplicates:
         """Exact similarity of ``pairs(a, b)`` that agree on as many coordinates as similarity ``least`` implies.
 
         Returns ``a, b, similar`` and the sizes of both sets; with ``differences``, also what ``b``
-        lacks of ``a`` (removed) and has besides it (added), for pairs of similarity ``least`` or more.
+        lacks of ``a`` (removed) and has besides it (added), with a bitmap of both, for pairs of similarity
+        ``least`` or more.
         """
         matches, percent = least_matches(least, self.coordinates), self.percent
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                out = {k: [] for k in ("row", "similar", "size_a", "size_b", "removed", "added")}
+                out = {k: [] for k in ("row", "similar", "size_a", "size_b", "removed", "added", "bitmap")}
                 for i, (x, y) in enumerate(zip(_rows(batch.column(2)), _rows(batch.column(3)))):
                     common = np.intersect1d(x, y, assume_unique=True)
                     union = len(x) + len(y) - len(common)
                     similar = 100 * len(common) >= percent * union
                     if similar or (differences and len(common) >= least * union):
                         parts = [np.setdiff1d(z, common, assume_unique=True) if differences else common[:0] for z in (x, y)]
-                        for k, v in zip(out, (i, similar, len(x), len(y), *parts)):
+                        for k, v in zip(out, (i, similar, len(x), len(y), *parts, _bitmap(np.concatenate(parts)))):
                             out[k].append(v)
                 rows = pa.array(out["row"], pa.int64())
                 columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(out["similar"], pa.bool_())]
-                columns += [pa.array(out[k], pa.int64()) for k in ("size_a", "size_b")] + [_lists(out[k], pa.int64()) for k in ("removed", "added")]
-                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similar", "size_a", "size_b", "removed", "added"])
+                columns += [pa.array(out[k], pa.int64()) for k in ("size_a", "size_b")] + [_lists(out[k], pa.int64()) for k in ("removed", "added", "bitmap")]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similar", "size_a", "size_b", "removed", "added", "bitmap"])
 
         sides = [classes.select(F.col("cls").alias(k), F.col("signature").alias(f"s_{k}")) for k in "ab"]
         close = pairs.join(sides[0], "a").join(sides[1], "b").filter(_agreeing() >= matches).select("a", "b")
         full = [sets.select(F.col("cls").alias(k), F.col("shingles").alias(f"x_{k}")) for k in "ab"]
         return close.join(full[0], "a").join(full[1], "b").select("a", "b", "x_a", "x_b").mapInArrow(
-            measure, "a long, b long, similar boolean, size_a long, size_b long, removed array<long>, added array<long>"
+            measure, "a long, b long, similar boolean, size_a long, size_b long, removed array<long>, added array<long>, bitmap array<long>"
         )
 
     def links(self, docs: DataFrame, classes: DataFrame) -> DataFrame:
         """``(a, b)``: enough similar pairs of classes to connect every class with all it is similar to."""
         spark = docs.sparkSession
         lists = write_table(self.prefix_lists(classes), spark, "near_duplicates/lists")
-        leaders = lists.groupBy("key").agg(F.max(F.struct("copies", "cls"))["cls"].alias("leader"), F.count("*").alias("n")).filter("n > 1")
+        leaders = lists.groupBy("key").agg(F.max(F.struct("reach", "cls"))["cls"].alias("leader"), F.count("*").alias("n")).filter("n > 1")
         members = lists.join(leaders, "key").select("key", "cls", "leader").checkpoint()
         wanted = members.select("cls").distinct().join(classes.select("cls", "doc_id"), "cls")
         sets = write_table(self.shingles(docs, wanted), spark, "near_duplicates/shingles")
@@ -181,18 +196,26 @@ class NearDuplicates:
         rest = members.filter("cls <> leader").join(
             settled.select(F.col("a").alias("leader"), F.col("b").alias("cls")), ["leader", "cls"], "left_anti"
         )
-        pairs = self._sharing_differences(around).unionByName(self._within_lists(rest, classes)).distinct()
+        posted = write_table(self._posted_differences(around), spark, "near_duplicates/differences")
+        first = write_table(self._nearest_in_circle(posted), spark, "near_duplicates/nearest")
+        tied = write_table(
+            self.compare(first.select("a", "b").distinct(), classes, sets, self.similarity).filter("similar").select("a", "b"),
+            spark, "near_duplicates/tied",
+        )
+        in_circle = first.join(tied, ["a", "b"]).select("leader", F.col("a").alias("b")).distinct()
+        pairs = self._sharing_differences(posted, in_circle).unionByName(self._within_lists(rest, classes)).distinct()
         more = self.compare(pairs, classes, sets, self.similarity)
-        return around.unionByName(more).filter("similar").select("a", "b")
+        return around.unionByName(more).filter("similar").select("a", "b").unionByName(tied)
 
-    def _sharing_differences(self, around: DataFrame) -> DataFrame:
-        """Pairs around one leader that can be similar although one of them, ``x``, is not similar to the leader.
+    def _posted_differences(self, around: DataFrame) -> DataFrame:
+        """The members around each leader under the differences from it by which similar ones are found.
 
         With d as the number of differences from the leader and r = (1 - s) / (1 + s), similar sets have at
         most r (|x| + |y|) differences from each other.  So x and y share at least
         c = (d_x + d_y - r (|x| + |y|)) / 2 differences.  With all differences in one order, rarest first, the
         first one they share is among the first d_x - c + 1 of x and the first d_y - c + 1 of y.  What many
         members have in common, such as a passage that the leader lacks, comes late and is not joined on.
+        Pairs of which both are similar to the leader need no link of their own and are left out of account.
         """
         r = (1 - self.similarity) / (1 + self.similarity)
         groups = around.groupBy("a").agg(F.count("*").alias("n"), F.min("similar").alias("all")).filter("n > 1 and not all").select("a")
@@ -201,18 +224,46 @@ class NearDuplicates:
         each = members.select("a", "b", F.explode(F.concat("added", "removed")).alias("shingle"))
         shared = each.groupBy("a", "shingle").count().filter("count > 1")
         ranked = each.join(shared, ["a", "shingle"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("found"))
-        sized = members.select("a", "b", "similar", "size_a", "size_b", d.alias("d")).join(ranked, ["a", "b"])
+        sized = members.select("a", "b", "similar", "size_a", "size_b", "bitmap", d.alias("d")).join(ranked, ["a", "b"])
         # the smallest c over all partners; differences that no other member has come first and are not listed
         c = F.floor((F.col("d") - r * F.when(F.col("similar"), F.col("size_b") - F.col("size_a")).otherwise(F.col("size_a") + F.col("size_b"))) / 2 - 1e-6)
         alone = F.col("d") - F.size("found")
         taken = F.greatest(F.lit(0), F.col("d") - F.greatest(F.lit(1), c).cast("int") + 1 - alone)
         posted = sized.select(
-            "a", "b", "similar", "size_b", "d", alone.alias("alone"), F.posexplode(F.slice("found", F.lit(1), taken)).alias("at", "v")
-        ).select("a", "b", "similar", F.col("v.shingle").alias("shingle"), F.col("size_b").alias("size"), "d", (F.col("at") + F.col("alone")).alias("at"))
-        x, y = (posted.select("a", "shingle", *[F.col(k).alias(f"{k}_{side}") for k in ("b", "similar", "size", "d", "at")]) for side in "xy")
-        least = F.greatest(F.lit(1.0), (F.col("d_x") + F.col("d_y") - r * (F.col("size_x") + F.col("size_y"))) / 2 - 1e-6)
-        first = (F.col("at_x") <= F.col("d_x") - least) & (F.col("at_y") <= F.col("d_y") - least)
-        met = x.filter("not similar_x").join(y, ["a", "shingle"]).filter((F.col("similar_y") | (F.col("b_x") < F.col("b_y"))) & first)
+            "a", "b", "similar", "size_b", "bitmap", "d", alone.alias("alone"), F.posexplode(F.slice("found", F.lit(1), taken)).alias("at", "v")
+        ).select("a", "b", "similar", "bitmap", F.col("v.shingle").alias("shingle"), F.col("size_b").alias("size"), "d", (F.col("at") + F.col("alone")).alias("at"))
+        return posted.withColumnRenamed("a", "leader")
+
+    def _met(self, x: DataFrame, y: DataFrame, wanted: Column) -> DataFrame:
+        """``(leader, b_x, b_y)``: rows of posted differences that share one and can be similar.
+
+        Each pair must meet early enough in the order of differences, and the bitmaps of both must not
+        differ in more than r (|x| + |y|) places.
+        """
+        r = (1 - self.similarity) / (1 + self.similarity)
+        x, y = (side.select("leader", "shingle", *[F.col(c).alias(f"{c}_{k}") for c in side.columns if c not in ("leader", "shingle")])
+                for k, side in (("x", x), ("y", y)))
+        allowed = r * (F.col("size_x") + F.col("size_y")) + 1e-6
+        least = F.greatest(F.lit(1.0), (F.col("d_x") + F.col("d_y") - allowed) / 2)
+        early = (F.col("at_x") <= F.col("d_x") - least) & (F.col("at_y") <= F.col("d_y") - least)
+        apart = sum(F.bit_count(F.col("bitmap_x")[k].bitwiseXOR(F.col("bitmap_y")[k])) for k in range(BITMAP))
+        return x.join(y, ["leader", "shingle"]).filter(wanted & early & (apart <= allowed)).select("leader", "b_x", "b_y")
+
+    def _nearest_in_circle(self, posted: DataFrame) -> DataFrame:
+        """``(leader, a, b)``: for members ``a`` not similar to their leader, some ``b`` that are and may be similar to ``a``.
+
+        One such link ties ``a`` to everything in the leader's circle, so each difference offers only
+        the member of the circle with the fewest differences.
+        """
+        nearest = posted.filter("similar").groupBy("leader", "shingle").agg(F.min(F.struct("d", "b", "size", "at", "bitmap")).alias("n"))
+        met = self._met(posted.filter("not similar"), nearest.select("leader", "shingle", "n.*"), F.lit(True))
+        return met.select("leader", F.col("b_x").alias("a"), F.col("b_y").alias("b")).distinct()
+
+    def _sharing_differences(self, posted: DataFrame, in_circle: DataFrame) -> DataFrame:
+        """Pairs ``(a, b)`` that can be similar and of which one is not tied to the leader's circle yet."""
+        tied = in_circle.withColumn("found", F.lit(True))
+        members = posted.join(tied, ["leader", "b"], "left").withColumn("tied", F.col("similar") | F.col("found").isNotNull()).drop("found")
+        met = self._met(members.filter("not tied"), members, F.col("tied_y") | (F.col("b_x") < F.col("b_y")))
         return met.select(F.least("b_x", "b_y").alias("a"), F.greatest("b_x", "b_y").alias("b")).distinct()
 
     def _within_lists(self, rest: DataFrame, classes: DataFrame) -> DataFrame:
@@ -243,7 +294,7 @@ class NearDuplicates:
         rows = write_table(self.sketches(docs), spark, "near_duplicates/sketches")
         classes = write_table(
             rows.filter("cls is not null").groupBy("cls").agg(
-                F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")
+                F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
             ),
             spark, "near_duplicates/classes",
         )
