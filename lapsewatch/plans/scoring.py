@@ -149,6 +149,7 @@ def scored_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded = load_model(ts.paths[ts.champion])
     if reloaded.numFeatures != len(ts.features):
         raise ValueError("saved champion does not match its feature list")
+    ts = TrainedSet(ts.features, {**ts.models, ts.champion: reloaded}, ts.results, ts.split, ts.assembled, ts.paths)
     calls = write_table(call_list(spark, ts), spark, "call_list")
     out = f"{output_root(spark)}/call_list_csv/{calls.inputFiles()[0].split('/')[-2]}"
     source = F.create_map(*[x for f in ts.features for x in (F.lit(f), F.lit(TIER_NAMES[feature_tier(f)]))])
@@ -283,11 +284,13 @@ def rescore(spark: SparkSession, invoices: DataFrame, dealers: DataFrame, meta_p
                                                      risk_tier("churn_probability").alias("risk_tier"), "scored_on")
 
 
-def monthly_rescoring_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the current invoice extract with the saved champion and write the dated call list,
-    replacing only that date's earlier output."""
-    ts = trained(spark, data_dir)
-    calls = rescore(spark, load(spark, data_dir, "invoice_lines"), load(spark, data_dir, "dealers"), ts.paths["meta"])
+def monthly_rescoring(spark: SparkSession, data_dir: str, meta_path: str) -> DataFrame:
+    """Score the current invoice extract with the champion saved under ``meta_path`` and write the dated call list,
+    replacing only that date's earlier output.
+
+    Nothing is trained here: without a saved model the job stops with ``FileNotFoundError``.
+    """
+    calls = rescore(spark, load(spark, data_dir, "invoice_lines"), load(spark, data_dir, "dealers"), meta_path)
     target = f"{output_root(spark)}/monthly_call_list"
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
