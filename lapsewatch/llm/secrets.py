@@ -2,15 +2,14 @@
 
 Values that the patterns find are labelled credentials.  Their prefix tree over character classes
 is folded into a probabilistic automaton: states whose outgoing frequencies do not differ
-significantly are merged.  A second automaton is learnt from ordinary tokens.  A long token with
-digits is then a credential if the first gives it a clearly higher likelihood.
+significantly are merged.  A second automaton is learnt from texts without labelled credentials.  A
+long token with digits is then a credential if the first gives it a clearly higher likelihood.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -136,9 +135,13 @@ class Automaton:
         return total / max(1, len(string))
 
 
+def _quantile(values: list[float], share: float) -> float:
+    return sorted(values)[int(share * (len(values) - 1))]
+
+
 @dataclass(frozen=True)
 class FormatModel:
-    """Tells credentials from ordinary tokens; ``least`` lies above all ordinary tokens it was fitted on."""
+    """Tells credentials from ordinary tokens: they score ``least`` or more."""
 
     credentials: Automaton
     ordinary: Automaton
@@ -146,19 +149,26 @@ class FormatModel:
 
     @classmethod
     def fitted(cls, texts: list[str], tokens_a_text: int = 200) -> FormatModel | None:
-        """From texts in which the patterns find something; None if there is nothing to learn from."""
-        values, others = set(), defaultdict(int)
+        """From texts with and without labelled credentials; None if there is nothing to learn from.
+
+        Texts without any may still hold keys that the patterns miss.  So the threshold does not lie above all their
+        tokens: one text in a hundred may reach it, and it is never above what nine in ten held-back credentials reach.
+        """
+        values, clean, around = set(), [], []
         for text in texts:
             base = find_patterns(text)
             values |= {value_of(text, s).translate(_CLASSES) for s in base}
             plain = [Span("", *m.span()) for m in re.finditer(r"[A-Za-z0-9+/_=-]{4,}", text)][:tokens_a_text]
-            for s in outside(plain, base):
-                others[text[s.start : s.end].translate(_CLASSES)] += 1
-        if not values or not others:
+            (around if base else clean).append([text[s.start : s.end].translate(_CLASSES) for s in outside(plain, base)])
+        others = clean if sum(map(len, clean)) >= len(values) else clean + around  # else too little is known of ordinary tokens
+        if not values or not any(others):
             return None
-        good, plain = Automaton(sorted(values)), Automaton(sorted(others))
-        gap = [good.score(x) - plain.score(x) for x in others if len(x) >= 8 and _mixed(x)]
-        return cls(good, plain, max([0.0, *gap]) + 0.25)
+        known, plain = sorted(values), Automaton(sorted(x for tokens in others for x in tokens))
+        trial = Automaton([x for i, x in enumerate(known) if i % 5] or known)
+        gap = lambda x: trial.score(x) - plain.score(x)
+        highest = [max((gap(x) for x in tokens if len(x) >= 8 and _mixed(x)), default=0.0) for tokens in others]
+        reached = [gap(x) for x in known[::5] if _mixed(x)] or [math.inf]
+        return cls(Automaton(known), plain, max(0.25, min(_quantile(highest, 0.99) + 0.25, _quantile(reached, 0.1))))
 
     def more(self, text: str, base: list[Span]) -> list[Span]:
         found = []
@@ -170,10 +180,13 @@ class FormatModel:
 
 
 def fit_formats(texts: DataFrame, training_rows: int) -> FormatModel | None:
-    """Fitted on the ``training_rows`` texts with a likely credential whose hashes are smallest."""
-    likely = texts.filter(F.col("text").rlike(r"AKIA[A-Z0-9]{14}|[0-9a-f]{16}"))
-    sample = likely.select("text", F.xxhash64("text").alias("h")).dropDuplicates(["h"]).orderBy("h").limit(training_rows)
-    return FormatModel.fitted([r["text"] for r in sample.collect()])
+    """Fitted on ``training_rows`` different texts with a likely credential and as many without, those whose hashes are smallest."""
+    likely, sample = F.col("text").rlike(r"AKIA[A-Z0-9]{14}|[0-9a-f]{16}"), []
+    for part in (likely, ~likely):
+        hashed = texts.filter(part).select("text", F.xxhash64("text").alias("h"))
+        chosen = hashed.select("h").distinct().orderBy("h").limit(training_rows)
+        sample += hashed.join(F.broadcast(chosen), "h", "left_semi").dropDuplicates(["h"]).orderBy("h").collect()
+    return FormatModel.fitted([r["text"] for r in sample])
 
 
 def secrets(docs: DataFrame, training_rows: int = 500) -> DataFrame:

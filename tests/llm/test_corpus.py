@@ -110,6 +110,17 @@ def test_formats_learnt_from_credentials():
     assert secrets.FormatModel.fitted(["nothing"]) is None
 
 
+def test_keys_in_the_training_texts_are_still_found(spark):
+    chance = random.Random(3)
+    key = lambda n: "".join(chance.choices("0123456789abcdef", k=n))
+    bare = ["-".join(key(12) for _ in range(3)) for _ in range(6)]  # made-up keys, too short in parts for the patterns
+    texts = [f'plain words in version {i} token = "{key(40)}" and more {bare[i] if i < 4 else "of them"}' for i in range(100)]
+    texts += [f"the part-number-{i}-of-the-series is listed with {bare[4 + i] if i < 2 else 'others'}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {texts[r["doc_id"]][s["start"] : s["end"]] for r in secrets.secrets(docs).collect() for s in r["added"]}
+    assert added == set(bare)
+
+
 def test_spans_and_masks_of_odd_rows(odd, spark):
     for found in (personal_data.personal_data(odd), secrets.secrets(odd), licenses.license_notices(odd)):
         assert found.count() == odd.count()
