@@ -27,6 +27,10 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
+#: What the three patterns find, for Spark's regular expressions.
+_LIKELY = (
+    r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{12}|AKIA[A-Z0-9]{14}|[0-9a-f]{16}"
+)
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _CLASSES = str.maketrans({**{c: "0" for c in "0123456789"}, **{c: "a" for c in "abcdef"}, **{c: "g" for c in "ghijklmnopqrstuvwxyz"},
                           **{c: "A" for c in "ABCDEF"}, **{c: "G" for c in "GHIJKLMNOPQRSTUVWXYZ"}})
@@ -180,8 +184,8 @@ class FormatModel:
 
 
 def fit_formats(texts: DataFrame, training_rows: int) -> FormatModel | None:
-    """Fitted on ``training_rows`` different texts with a likely credential and as many without, those whose hashes are smallest."""
-    likely, sample = F.col("text").rlike(r"AKIA[A-Z0-9]{14}|[0-9a-f]{16}"), []
+    """Fitted on ``training_rows`` different texts with a credential and as many without, those whose hashes are smallest."""
+    likely, sample = F.col("text").rlike(_LIKELY), []
     for part in (likely, ~likely):
         hashed = texts.filter(part).select("text", F.xxhash64("text").alias("h"))
         chosen = hashed.select("h").distinct().orderBy("h").limit(training_rows)

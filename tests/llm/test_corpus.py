@@ -121,6 +121,15 @@ def test_keys_in_the_training_texts_are_still_found(spark):
     assert added == set(bare)
 
 
+def test_formats_are_learnt_from_assigned_values_alone(spark):
+    chance = random.Random(4)
+    key = lambda: "".join(chance.choices("XYZKLMNPQRSTxyzklmnpqrst0123456789_-", k=24))  # made-up keys
+    bare = key()
+    texts = [f'set Api_Key = "{key()}" for the part {i}' for i in range(60)] + [f"line {i} of some ordinary words" for i in range(60)] + [f"and {bare} too"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [texts[r["doc_id"]][s["start"] : s["end"]] for r in secrets.secrets(docs).collect() for s in r["added"]] == [bare]
+
+
 def test_spans_and_masks_of_odd_rows(odd, spark):
     for found in (personal_data.personal_data(odd), secrets.secrets(odd), licenses.license_notices(odd)):
         assert found.count() == odd.count()
