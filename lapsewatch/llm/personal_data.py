@@ -3,8 +3,8 @@
 The patterns find e-mail addresses, IP addresses, card and phone numbers that stand alone.  They
 miss what runs into its neighbours or is written differently the second time.  The random field
 labels every token that has a digit or an at sign.  Neighbouring tokens share a potential, and so
-do distant tokens that repeat each other, whatever their punctuation; loopy belief propagation
-makes the labels of a document agree.  Its weights are fitted on what the patterns find.
+do all tokens that repeat each other, whatever their punctuation and distance, through a node of
+their group; loopy belief propagation makes the labels of a document agree.  Its weights are fitted on what the patterns find.
 """
 
 from __future__ import annotations
@@ -81,7 +81,10 @@ def _shape(token: str) -> str:
 
 @dataclass(frozen=True)
 class Candidates:
-    """The tokens of a text that can be personal data, with their features and the edges between them."""
+    """The tokens of a text that can be personal data, with their features and the edges between them.
+
+    ``skip`` ties each token that occurs again to the node of its group; those nodes are numbered after the tokens.
+    """
 
     places: list[tuple[int, int]]
     features: list[list[str]]
@@ -92,16 +95,16 @@ class Candidates:
     def of(cls, text: str) -> Candidates:
         tokens = [m.span() for m in _TOKEN.finditer(text)] if _PATTERNS["any"].search(text) else []
         chosen = [i for i, (a, b) in enumerate(tokens) if _PATTERNS["any"].search(text, a, b)]
-        features, chain, skip, last = [], [], [], {}
+        features, chain, groups = [], [], {}
         for n, i in enumerate(chosen):
             near = [_shape(text[slice(*tokens[j])]) if 0 <= j < len(tokens) else "|" for j in (i - 1, i, i + 1)]
-            features.append([f"is {near[1]}", f"after {near[0]}", f"before {near[2]}", f"pair {near[0]} {near[1]}"])
+            features.append([f"is {near[1]}", f"after {near[0]}", f"before {near[2]}", f"pair {near[0]} {near[1]}", "any"])
             if n and chosen[n - 1] == i - 1:
                 chain.append((n - 1, n))
             same = "".join(filter(str.isalnum, text[slice(*tokens[i])])).lower()
-            if same in last:  # each occurrence is tied to the one before: agreement travels along them
-                skip.append((last[same], n))
-            last[same] = n
+            groups.setdefault(same, []).append(n)
+        repeated = [g for g in groups.values() if len(g) > 1]
+        skip = [(n, len(chosen) + k) for k, g in enumerate(repeated) for n in g]
         return cls([tokens[i] for i in chosen], features, *(np.array(x, int).reshape(-1, 2) for x in (chain, skip)))
 
     def labels(self, spans: list[Span]) -> np.ndarray:
@@ -114,14 +117,22 @@ class Candidates:
                 out[n] = LABELS.index(spans[i].kind)
         return out
 
+    def with_groups(self, labels: np.ndarray) -> np.ndarray:
+        """``labels``, then those of the groups: the personal data that most of their labelled tokens are."""
+        votes = np.zeros((self.skip.max(initial=len(labels) - 1) + 1 - len(labels), 5))
+        np.add.at(votes, (self.skip[:, 1] - len(labels), labels[self.skip[:, 0]]), 1)
+        votes[:, 0] = 0
+        return np.concatenate([labels, votes.argmax(1)])
+
 
 @dataclass(frozen=True)
 class SkipChainField:
-    """Log-potentials: of features, of neighbouring labels, and of the labels of repeated tokens."""
+    """Log-potentials: of features, of neighbouring labels, and of the labels of a repeated token and its group; ``groups`` without any evidence."""
 
     weights: dict[str, np.ndarray]
     chain: np.ndarray
     skip: np.ndarray
+    groups: np.ndarray
 
     @classmethod
     def fitted(cls, texts: list[str], steps: int = 60) -> SkipChainField:
@@ -133,10 +144,10 @@ class SkipChainField:
             nodes += c.features
             labels.append(y)
             for name, table in pairs.items():
-                np.add.at(table, tuple(y[getattr(c, name)].T), 1)
+                np.add.at(table, tuple(c.with_groups(y)[getattr(c, name)].T), 1)
         names = {f: i for i, f in enumerate(f for f, n in Counter(f for x in nodes for f in x).items() if n > 1)}
         y = np.concatenate([*labels, np.zeros(0, int)])
-        at = np.array([[names.get(f, len(names)) for f in x] for x in nodes], int).reshape(-1, 4)
+        at = np.array([[names.get(f, len(names)) for f in x] for x in nodes], int).reshape(-1, 5)
         w = np.zeros((len(names) + 1, 5))
         share = np.bincount(at.ravel(), minlength=len(names) + 1)[:, None] + 1.0
         for _ in range(steps if len(y) else 0):
@@ -147,13 +158,19 @@ class SkipChainField:
             w += step / share - 0.002 * w
             w[-1] = 0
         odds = {k: np.log(t * t.sum() / np.outer(t.sum(1), t.sum(0))) for k, t in pairs.items()}
-        return cls({f: w[i] for f, i in names.items()}, odds["chain"], odds["skip"])
+        return cls({f: w[i] for f, i in names.items()}, odds["chain"], odds["skip"], np.log(pairs["skip"].sum(0) / pairs["skip"].sum()))
+
+    def beliefs(self, c: Candidates, known: np.ndarray, rounds: int = 1000) -> np.ndarray:
+        """Label probabilities of each token by loopy belief propagation; ``known`` labels above 0 are held fast.
 
-    def beliefs(self, c: Candidates, known: np.ndarray, rounds: int = 12) -> np.ndarray:
-        """Label probabilities of each token by loopy belief propagation; ``known`` labels above 0 are held fast."""
+        So is the label of a group with a known token: all its tokens are told alike, however many they are.
+        Messages pass until none changes by more than 0.001; ``rounds`` ends those that swing for ever.
+        """
         none = np.zeros(5)
         own = np.array([sum((self.weights.get(f, none) for f in x), none) for x in c.features]).reshape(-1, 5)
-        own[known > 0] = np.where(np.eye(5)[known[known > 0]] > 0, 0.0, -30.0)
+        known = c.with_groups(known)
+        own = np.concatenate([own, np.repeat(self.groups[None], len(known) - len(own), 0)])
+        own[known > 0] = np.where(np.eye(5)[known[known > 0]] > 0, 0.0, -1e6)
         ends = np.concatenate([c.chain, c.skip])
         tables = np.concatenate([np.repeat(t[None], len(e), 0) for t, e in ((self.chain, c.chain), (self.skip, c.skip))])
         source, target = np.concatenate([ends, ends[:, ::-1]]).T
@@ -163,9 +180,13 @@ class SkipChainField:
             total = own.copy()
             np.add.at(total, target, sent)
             new = np.logaddexp.reduce((total[source] - sent[back])[:, :, None] + tables, axis=1)
-            sent = 0.5 * sent + 0.5 * (new - new.max(1, keepdims=True))
+            change = 0.5 * (new - new.max(1, keepdims=True) - sent)
+            sent = sent + change
+            if np.abs(change).max() < 0.001:
+                break
         total = own.copy()
         np.add.at(total, target, sent)
+        total = total[: len(c.places)]
         p = np.exp(total - total.max(1, keepdims=True))
         return p / p.sum(1, keepdims=True)
 

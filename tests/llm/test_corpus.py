@@ -100,6 +100,15 @@ def test_random_field_finds_a_repeated_number_the_pattern_misses():
     assert field.more("", []) == []
 
 
+def test_random_field_tells_all_repeats_of_a_number_alike():
+    # made-up numbers and addresses
+    texts = [f"his number is +49151{i:08d} and +49151{i:08d} is it, or write to me{i}@example.com" for i in range(300)] + ["in 1999 there were 12 of 40"] * 50
+    field = personal_data.SkipChainField.fitted(texts)
+    for repeats in (1, 15, 200):
+        text = "reach +4915112345678 now" + " and some words then 4915112345678 again" * repeats
+        assert [s.kind for s in field.more(text, personal_data.find_patterns(text))] == ["phone"] * repeats
+
+
 def test_formats_learnt_from_credentials():
     chance = random.Random(2)
     key = lambda n: "".join(chance.choices("0123456789abcdef", k=n))
