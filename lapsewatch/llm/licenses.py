@@ -1,9 +1,9 @@
-"""Licence notices in texts: a classifier for paragraphs, confirmed by comparison with templates.
+"""Licence notices in texts: a classifier for sentences, confirmed by comparison with templates.
 
-Paragraphs that speak of licences, copyright, permission or warranty are classified into licence
+Sentences that speak of licences, copyright, permission or warranty are classified into licence
 families by logistic regression on hashed word n-grams.  It is fitted on varied templates and on
 ordinary paragraphs, which form the class "unknown"; probabilities are calibrated on held-back
-variations.  A prediction counts if the paragraph also shares most words with a template of that family.
+variations.  A prediction counts if the sentence also shares most words with a template of that family.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ OTHERS = [
 FAMILIES = [*TEMPLATES, "unknown"]
 _ANCHOR = re.compile(r"licen[sc]|copyright|permission|permitted|warrant", re.IGNORECASE)
 _WORD = re.compile(r"[^\W_]+")
+_BREAK = re.compile(r"\n|(?<=[.!?;])\s+")
 SIZE, LONGEST = 1 << 13, 60
 
 
@@ -52,18 +53,32 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def paragraphs(text: str | None) -> Iterator[tuple[int, int]]:
-    """Lines that speak of licensing; long ones as overlapping stretches of ``LONGEST`` words that do."""
-    done = 0
-    for m in _ANCHOR.finditer(text or ""):
-        if m.start() < done:
-            continue
-        start, end = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.end())
-        end = len(text) if end < 0 else end
-        if end - start > 12 * LONGEST:  # a line this long is more than a notice: take what surrounds the word
-            start, end = max(start, m.start() - 5 * LONGEST), min(end, m.end() + 5 * LONGEST)
-        done = end
-        yield start, end
+def stretches(text: str | None) -> Iterator[list[tuple[int, int]]]:
+    """For every word of licensing: its sentence, and in sentences that are long or have several, the words just after and before it.
+
+    Of a very long sentence, it is the ``LONGEST`` or so words on either side; those of neighbouring words then overlap.
+    """
+    text = text or ""
+    anchors = [m.span() for m in _ANCHOR.finditer(text)]
+    breaks, before, after = _BREAK.finditer(text) if anchors else iter(()), 0, (0, 0)
+    for i, (a, b) in enumerate(anchors):
+        while after[0] < b:  # the sentence that holds the word
+            before, after = after[1], next((m.span() for m in breaks), (len(text), len(text)))
+        start, end = max(before, a - 6 * LONGEST), min(after[0], b + 6 * LONGEST)
+        if start > before:
+            start = next((k + 1 for k in range(start, a) if text[k].isspace()), start)
+        if end < after[0]:
+            end = next((k for k in range(end, b, -1) if text[k].isspace()), end)
+        found = [(start, end)]
+        if end - start > 5 * LONGEST or i and anchors[i - 1][1] > start or i + 1 < len(anchors) and anchors[i + 1][0] < end:
+            word, rest = a, b
+            while word > start and not text[word - 1].isspace():
+                word -= 1
+            while rest < end and not text[rest].isspace():
+                rest += 1
+            following = min([end, b + LONGEST, *(x for x, _ in anchors[i + 1 : i + 2] if x >= rest)])
+            found += [(word, max(rest, following)), (max([start, min(word, a - LONGEST), *(y for _, y in anchors[max(0, i - 1) : i] if y <= word)]), rest)]
+        yield found
 
 
 def _features(text: str) -> np.ndarray:
@@ -126,6 +141,33 @@ class LicenseModel:
         return name, float(p.max())
 
 
+def notices_of(text: str | None, model: LicenseModel) -> list[dict]:
+    """The notices in order; neighbouring stretches are one notice if they name the same family."""
+    verdicts, found, last = {}, [], {}
+
+    def verdict(place: tuple[int, int]) -> tuple[str, float]:
+        part = text[slice(*place)]
+        if part not in verdicts:
+            verdicts[part] = model.family(part)
+        return verdicts[part]
+
+    for whole, *parts in stretches(text):
+        named = [p for p in parts if verdict(p)[0] != "unknown"] or [whole]
+        if whole[1] - whole[0] <= 5 * LONGEST and len({verdict(p)[0] for p in [whole, *named]}) == 1:
+            named = [whole]
+        for start, end in named:
+            family, p = verdict((start, end))
+            before = last.get(family)
+            if family == "unknown":
+                continue
+            if before and not text[before["end"] : start].strip():
+                before.update(start=min(start, before["start"]), end=max(end, before["end"]), probability=max(p, before["probability"]))
+            else:
+                last[family] = {"family": family, "start": start, "end": end, "probability": p}
+                found.append(last[family])
+    return sorted(found, key=lambda n: (n["start"], n["end"]))
+
+
 def license_notices(docs: DataFrame, training_rows: int = 300) -> DataFrame:
     """``doc_id, notices``: family, start, end and probability of each licence notice in ``docs(doc_id, text)``.
 
@@ -140,11 +182,7 @@ def license_notices(docs: DataFrame, training_rows: int = 300) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("family", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
         for batch in batches:
-            out = []
-            for value in batch.column(1):
-                text = value.as_py()
-                found = [(*model.family(text[a:b]), a, b) for a, b in paragraphs(text)]
-                out.append([{"family": k, "start": a, "end": b, "probability": p} for k, p, a, b in found if k != "unknown"])
+            out = [notices_of(value.as_py(), model) for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, kind)], ["doc_id", "notices"])
 
     return texts.mapInArrow(scan, "doc_id long, notices array<struct<family:string,start:int,end:int,probability:double>>")

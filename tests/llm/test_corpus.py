@@ -248,3 +248,17 @@ def test_license_families_of_unseen_sentences():
     cases = {"We release this code under the MIT licence": "MIT", "Licensed under the Apache 2.0 license": "Apache", "Licensed under CC BY-NC 4.0": "CC-BY-NC",
              "A hunting license is required here": "unknown", "": "unknown"}
     assert {text: model.family(text)[0] for text in cases} == cases
+
+
+def test_every_license_of_a_line_is_found():
+    model = licenses.LicenseModel.fitted([f"An ordinary line about topic {i}." for i in range(100)])
+    named = lambda text: [n["family"] for n in licenses.notices_of(text, model)]
+    filler = "and more of the ordinary words "
+    assert named("Licensed under the Apache License, Version 2.0. " + "Licensed under CC BY-NC 4.0.") == ["Apache", "CC-BY-NC"]
+    assert named("This is under the MIT license or the Apache License 2.0") == ["MIT", "Apache"]
+    for between in (3, 9, 40):
+        line = filler * 30 + "SPDX-License-Identifier: MIT " + filler * between + "Licensed under CC BY-NC 4.0. " + filler * 30
+        assert named(line) == ["MIT", "CC-BY-NC"]
+    text = "First line.\nReleased under the MIT License.\nLast line."
+    assert [text[n["start"] : n["end"]] for n in licenses.notices_of(text, model)] == ["Released under the MIT License."]
+    assert named(None) == named("") == []
