@@ -2,8 +2,8 @@
 
 Sentences that speak of licences, copyright, permission or warranty are classified into licence
 families by logistic regression on hashed word n-grams.  It is fitted on varied templates and on
-ordinary paragraphs, which form the class "unknown"; probabilities are calibrated on held-back
-variations.  A prediction counts if the sentence also shares most words with a template of that family.
+ordinary paragraphs, which form the class "unknown" and are no notices; probabilities are calibrated on
+held-back variations.  Notices of all further licences form the family "other", told by how they are worded.  A prediction counts if the sentence also shares most words with a template of that family.
 """
 
 from __future__ import annotations
@@ -36,14 +36,29 @@ TEMPLATES = {
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "License: CC-BY-NC 3.0"],
     "CC0": ["Released into the public domain under CC0 1.0, without any license terms.", "SPDX-License-Identifier: CC0-1.0"],
 }
+#: Licences outside these families.
+FURTHER = [
+    *(f"{how} the {name} License{version}." for name in ("Eclipse Public", "ISC", "Boost Software", "zlib", "Artistic", "European Union Public", "SIL Open Font", "PostgreSQL", "Open Database")
+      for how, version in (("Licensed under", " 2.0"), ("Released under", ""), ("Subject to the terms of", ", version 1.1"))),
+    *(f"SPDX-License-Identifier: {x}" for x in ("EPL-2.0", "ISC", "BSL-1.0", "Zlib", "Unlicense", "EUPL-1.2", "OFL-1.1", "ODbL-1.0")),
+    "All rights reserved.", "This is free and unencumbered software released into the public domain.",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.",
+]
 #: Sentences with the same words that name no licence.
 OTHERS = [
     "The driver must show a valid license at the gate.", "Her license expired in version 2 of the register.", "The shop lost its liquor license last year.",
     "Copyright disputes are common in the music trade.", "They gave permission to film in the public library.", "The warranty covers parts for two years.",
     "A fishing license is sold under the bridge.", "He licensed the song to a general store.", "No permission is needed to enter the public garden.",
 ]
-FAMILIES = [*TEMPLATES, "unknown"]
-_ANCHOR = re.compile(r"licen[sc]|copyright|permission|permitted|warrant", re.IGNORECASE)
+FAMILIES = [*TEMPLATES, "unknown", "other"]
+_ANCHOR = re.compile(r"licen[sc]|copyright|permission|permitted|warrant|rights\s+reserved|public\s+domain", re.IGNORECASE)
+#: How a notice is worded, whatever the licence is called.
+_NOTICE = re.compile(
+    r"SPDX-Licen[sc]e-Identifier:\s*\w|all\s+rights\s+reserved|licen[sc]ed\s+(?:to\s+\w+\s+)?under\s|^\W*licen[sc]e:\s*\w"
+    r"|(?:released|distributed|available|published|provided|covered|governed)\s+(?:under|by)\s.{0,80}licen[sc]e|terms\s+of\s.{0,80}licen[sc]e"
+    r"|permission\s.{0,120}granted|(?:released|dedicated|placed)\s+(?:in|to|into)\s+the\s+public\s+domain"
+    r"|\b(?:ISC|Eclipse Public|Boost Software|zlib|Artistic|European Union Public|Open Font|PostgreSQL|Open Database)\s+licen[sc]e|\bthe\s+unlicense\b", re.IGNORECASE,
+)
 _WORD = re.compile(r"[^\W_]+")
 _BREAK = re.compile(r"\n|(?<=[.!?;])\s+")
 SIZE, LONGEST = 1 << 13, 60
@@ -81,6 +96,10 @@ def stretches(text: str | None) -> Iterator[list[tuple[int, int]]]:
         yield found
 
 
+#: The words of each family that neither further licences nor ordinary sentences use.
+OWN = {k: {w for t in v for w in words_of(t)} - {w for t in [*FURTHER, *OTHERS] for w in words_of(t)} for k, v in TEMPLATES.items()}
+
+
 def _features(text: str) -> np.ndarray:
     words = ["^", *words_of(text), "$"]
     grams = {" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
@@ -103,7 +122,7 @@ class LicenseModel:
     def fitted(cls, ordinary: list[str], steps: int = 120, seed: int = 3) -> LicenseModel:
         chance, rows = random.Random(seed), []
         filler = [w for t in ordinary for w in t.split()[:40]] or ["text"]
-        for label, texts in [*enumerate(TEMPLATES.values()), (len(TEMPLATES), OTHERS)]:
+        for label, texts in [*enumerate(TEMPLATES.values()), (len(TEMPLATES), OTHERS), (len(TEMPLATES) + 1, FURTHER)]:
             for text in texts:
                 rows += [(text, label)] + [(cls._varied(text, filler, chance), label) for _ in range(12)]
         rows += [(t, len(TEMPLATES)) for t in ordinary]
@@ -132,13 +151,14 @@ class LicenseModel:
         return " ".join([*extra[0], *words, *extra[1]])
 
     def family(self, text: str) -> tuple[str, float]:
-        """The confirmed family of a paragraph, or "unknown"; with the probability of the prediction."""
+        """The confirmed family of a sentence, "other" for a further licence or "unknown" for no notice; with its probability."""
         f = _features(text)
         p = self._softmax(self.weights[f].sum(0)[None] / np.sqrt(len(f)) / self.temperature)[0]
         name = FAMILIES[int(p.argmax())]
-        if name != "unknown" and (p.max() < 0.5 or max(_likeness(text, t) for t in TEMPLATES[name]) < 0.6):
-            name = "unknown"
-        return name, float(p.max())
+        if name in TEMPLATES and p.max() >= 0.5 and OWN[name] & {*words_of(text)} and max(_likeness(text, t) for t in TEMPLATES[name]) >= 0.6:
+            return name, float(p.max())
+        name = "other" if _NOTICE.search(text) else "unknown"
+        return name, float(p[FAMILIES.index(name)])
 
 
 def notices_of(text: str | None, model: LicenseModel) -> list[dict]:
@@ -151,8 +171,14 @@ def notices_of(text: str | None, model: LicenseModel) -> list[dict]:
             verdicts[part] = model.family(part)
         return verdicts[part]
 
-    for whole, *parts in stretches(text):
-        named = [p for p in parts if verdict(p)[0] != "unknown"] or [whole]
+    places = [*stretches(text)]
+    sure = [[p for p in parts if verdict(p)[0] in TEMPLATES] for _, *parts in places]
+    near = [(verdict(p)[0], *p) for named in sure for p in named]
+    for (whole, *parts), named in zip(places, sure):
+        if not named:  # what the whole stretch names can be the notice of a neighbouring word
+            family = verdict(whole)[0]
+            theirs = any(k == family and a < whole[1] and b > whole[0] for k, a, b in near)
+            named = theirs and [p for p in parts if verdict(p)[0] == "other"] or [whole]
         if whole[1] - whole[0] <= 5 * LONGEST and len({verdict(p)[0] for p in [whole, *named]}) == 1:
             named = [whole]
         for start, end in named:

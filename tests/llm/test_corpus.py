@@ -262,3 +262,14 @@ def test_every_license_of_a_line_is_found():
     text = "First line.\nReleased under the MIT License.\nLast line."
     assert [text[n["start"] : n["end"]] for n in licenses.notices_of(text, model)] == ["Released under the MIT License."]
     assert named(None) == named("") == []
+
+
+def test_further_licenses_are_told_from_no_notice():
+    model = licenses.LicenseModel.fitted([f"An ordinary line about topic {i}." for i in range(100)])
+    named = lambda text: [n["family"] for n in licenses.notices_of(text, model)]
+    for text in ("Licensed under the Eclipse Public License 2.0.", "Released under the ISC license.", "Copyright 2019 Some Company. All rights reserved.",
+                 "This is free and unencumbered software released into the public domain.", "Licensed under the Foo Bar License, version 3."):
+        assert named(text) == ["other"], text
+    for text in ("The shop lost its license in 2019.", "Copyright law is complex.", "Her driving license was released under protest."):
+        assert named(text) == [], text
+    assert named("Released under the MIT license or the Eclipse Public License.") == ["MIT", "other"]
