@@ -31,6 +31,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _CLOSED_BY_SAME = frozenset("p li dt dd tr td th option".split())
 #: Landmarks that hold an article, and those that never belong to it.
 _ARTICLE = frozenset("article main articlebody post-content entry-content article-body story-body".split())
+_LANDMARK = rf"(?i)<(?:article|main)[\s>/]|(?:class|id|role)\s*=[^>]*(?:{'|'.join(sorted(_ARTICLE))})"
 _ASIDE = frozenset(
     "nav aside footer header form button menu dialog comments comment reader-comments sidebar ad ads advert advertisement banner "
     "cookie-notice notice promo newsletter share social related breadcrumb breadcrumbs navigation contentinfo complementary".split()
@@ -222,14 +223,42 @@ def varied(blocks: list[Block], chance: random.Random) -> list[Block]:
     return out
 
 
+def around_edges(blocks: list[Block], most: int = 160) -> list[Block]:
+    """At most ``most`` blocks of a page: a longer one is cut to what surrounds the start and the end of its article."""
+    inside = [i for i, b in enumerate(blocks) if by_landmarks(b)]
+    if len(blocks) <= most or not inside:
+        return blocks
+    part = most // 4
+    near = {i for edge in (inside[0], inside[-1] + 1) for i in range(edge - part, edge + part)}
+    return [b for i, b in enumerate(blocks) if i in near]
+
+
 def fit_labeller(pages: DataFrame, training_rows: int = 200) -> BlockLabeller | None:
-    """Fitted on the ``training_rows`` pages of under 10,000 characters whose hashes are smallest; None if none of them has an article's landmark."""
-    sample = pages.select(F.col("html").cast("string"), F.xxhash64("html").alias("h")).filter("html is not null and length(html) < 10000")
+    """Fitted on the ``training_rows`` pages with an article's landmark whose hashes are smallest; None if no page has one.
+
+    Pages of every length count; of each, at most 160 blocks are used (see ``around_edges``).
+    """
+    marked = pages.select(F.col("html").cast("string"), F.xxhash64("html").alias("h")).filter(F.col("html").rlike(_LANDMARK))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kind = pa.list_(pa.struct([("path", pa.list_(pa.string())), ("text", pa.string()), ("linked", pa.float64())]))
+            rows = [[vars(b) for b in around_edges(blocks_of(x.as_py()))] for x in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, kind)], ["h", "blocks"])
+
+    parsed, rest = [], marked
+    while not parsed:  # again only if all landmarks of a sample stand in parts that are set aside
+        chosen = [r["h"] for r in rest.select("h").distinct().orderBy("h").limit(training_rows).collect()]
+        if not chosen:
+            return None
+        sample = marked.filter(F.col("h").isin(chosen)).dropDuplicates(["h"])
+        rows = sample.mapInArrow(parse, "h long, blocks array<struct<path:array<string>,text:string,linked:double>>").collect()
+        parsed = [[Block(tuple(b["path"]), b["text"], b["linked"]) for b in r["blocks"]] for r in sorted(rows, key=lambda r: r["h"])]
+        parsed = [p for p in parsed if any(map(by_landmarks, p))]
+        rest = marked.filter(F.col("h") > chosen[-1])
     chance = random.Random(11)
-    parsed = [blocks_of(r["html"]) for r in sample.orderBy("h").limit(training_rows).collect()]
-    parsed = [p for p in parsed if any(map(by_landmarks, p))]
     parsed += [varied(p, chance) for p in parsed]
-    return BlockLabeller.fitted(parsed, [np.array([*map(by_landmarks, p)]) for p in parsed]) if parsed else None
+    return BlockLabeller.fitted(parsed, [np.array([*map(by_landmarks, p)]) for p in parsed])
 
 
 def main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
@@ -248,9 +277,9 @@ def main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
 
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The main text of every page."""
+    """The main text of every page; an empty table gives an empty result."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
     model = fit_labeller(pages)
-    if model is None:
-        raise ValueError("no page of the sample has an article to learn from")
-    return main_text(pages, model).withColumn("n_chars", F.length("text").cast("long"))
+    if model is None and not pages.filter("trim(html) <> ''").isEmpty():
+        raise ValueError("no page has an article to learn from")
+    return main_text(pages, model or BlockLabeller()).withColumn("n_chars", F.length("text").cast("long"))

@@ -273,3 +273,14 @@ def test_further_licenses_are_told_from_no_notice():
     for text in ("The shop lost its license in 2019.", "Copyright law is complex.", "Her driving license was released under protest."):
         assert named(text) == [], text
     assert named("Released under the MIT license or the Eclipse Public License.") == ["MIT", "other"]
+
+
+def test_page_text_of_long_pages_and_of_none(spark, tmp_path):
+    body = lambda i: "".join(f"<p>part {k} of story {i} {'with more words ' * 5}</p>" for k in range(200))
+    rows = [(i, "u", f"<body><nav><ul><li><a href=/a>menu {i}</a></li></ul></nav><article>{body(i)}</article><footer>the end</footer></body>") for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for name, table in (("long", pages), ("none", pages.limit(0))):
+        table.write.parquet(f"{tmp_path}/{name}/pages.parquet")
+    got = page_text.page_main_text(spark, f"{tmp_path}/long").collect()
+    assert len(got) == 20 and all(r["text"].startswith("part 0 of") and "part 199 of" in r["text"] and "menu" not in r["text"] for r in got)
+    assert page_text.page_main_text(spark, f"{tmp_path}/none").count() == 0
