@@ -15,10 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date patterns accepted in the source systems, in the order they are tried.
-DATE_PATTERNS = ("yyyy-MM-dd", "d/M/yyyy", "M/d/yyyy", "dd-MMM-yy")
-
-
 def parse_date(col: Column | str, month_first: bool = True) -> Column:
     """Mixed-format text to DATE (NULL when no pattern yields a valid date).
 
@@ -26,8 +22,10 @@ def parse_date(col: Column | str, month_first: bool = True) -> Column:
     inference uses that stricter form.
     """
     s = F.trim(F.col(col) if isinstance(col, str) else col)
-    patterns = [p for p in DATE_PATTERNS if month_first or p != "M/d/yyyy"]
-    return F.coalesce(*[F.to_date(F.try_to_timestamp(s, F.lit(p))) for p in patterns])
+    read = lambda pattern: F.to_date(F.try_to_timestamp(s, F.lit(pattern)))
+    # only patterns that the text's shape allows are tried: a failed attempt costs far more than a look at the text
+    slashed = F.coalesce(read("d/M/yyyy"), read("M/d/yyyy")) if month_first else read("d/M/yyyy")
+    return F.when(s.rlike("^[0-9+-]"), F.when(s.contains("/"), slashed).when(s.rlike("[A-Za-z]"), read("dd-MMM-yy")).otherwise(read("yyyy-MM-dd")))
 
 
 def to_day(col: Column | str) -> Column:

@@ -170,9 +170,12 @@ def _dated_source(spark: SparkSession, data_dir: str, source: str, date_col: str
 
 
 def date_recency_frequency(events: DataFrame) -> DataFrame:
-    """(field, dealer_id, d) rows to recency and 30/60/90-day counts per field and dealer."""
+    """(field, dealer_id, d) rows to recency and 30/60/90-day counts per field and dealer.
+
+    A field's latest date is that of all its rows, also of those without a dealer.
+    """
     b = events.groupBy("field").agg(F.max("d").alias("t_max"), F.count(F.lit(1)).alias("_n"))
-    x = events.join(F.broadcast(b.where(F.col("_n") >= 2)), "field")
+    x = events.where("dealer_id is not null").join(F.broadcast(b.where(F.col("_n") >= 2)), "field")
     return x.groupBy("field", "dealer_id").agg(
         F.datediff(F.first("t_max"), F.max("d")).cast("int").alias("recency"),
         *[F.count_if(F.col("d") >= F.date_sub("t_max", n)).alias(f"frequency_{n}d") for n in (30, 60, 90)])
@@ -180,11 +183,11 @@ def date_recency_frequency(events: DataFrame) -> DataFrame:
 
 def date_field_recency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency and 30/60/90-day activity per dealer for every secondary-source date field."""
-    parts = [_dated_source(spark, data_dir, s, c, k) for s, c, k in SECONDARY_DATE_FIELDS]
+    parts = [load(spark, data_dir, s).select(F.lit(f"{s}.{c}").alias("field"), F.col(k).alias("dealer_id"), parse_date(c).alias("d")) for s, c, k in SECONDARY_DATE_FIELDS]
     events = parts[0]
     for p in parts[1:]:
         events = events.unionByName(p)
-    return date_recency_frequency(events)
+    return date_recency_frequency(events.where("d is not null"))
 
 
 def gap_profile(events: DataFrame) -> DataFrame:
@@ -318,16 +321,16 @@ FROM dl LEFT JOIN m USING (dealer_id) LEFT JOIN rt USING (category_mode)
 # Reference SQL (DuckDB): recency and frequency of secondary date fields.
 DATE_FIELD_RECENCY_FREQUENCY_SQL = f"""
 WITH ev AS (
-  SELECT 'field_visits.visit_date' field, dealer_id, {duck_date('visit_date')} d FROM field_visits WHERE dealer_id IS NOT NULL
-  UNION ALL SELECT 'claims.claim_date', dealer_id, {duck_date('claim_date')} FROM claims WHERE dealer_id IS NOT NULL
-  UNION ALL SELECT 'service_tickets.ticket_date', mapped_dealer_id, {duck_date('ticket_date')} FROM service_tickets WHERE mapped_dealer_id IS NOT NULL
-  UNION ALL SELECT 'loyalty_ledger.activity_date', mapped_dealer_id, {duck_date('activity_date')} FROM loyalty_ledger WHERE mapped_dealer_id IS NOT NULL),
+  SELECT 'field_visits.visit_date' field, dealer_id, {duck_date('visit_date')} d FROM field_visits
+  UNION ALL SELECT 'claims.claim_date', dealer_id, {duck_date('claim_date')} FROM claims
+  UNION ALL SELECT 'service_tickets.ticket_date', mapped_dealer_id, {duck_date('ticket_date')} FROM service_tickets
+  UNION ALL SELECT 'loyalty_ledger.activity_date', mapped_dealer_id, {duck_date('activity_date')} FROM loyalty_ledger),
 e AS (SELECT * FROM ev WHERE d IS NOT NULL),
 b AS (SELECT field, max(d) t_max FROM e GROUP BY field HAVING count(*) >= 2)
 SELECT e.field, dealer_id, (b.t_max - max(d))::INTEGER recency,
   count(*) FILTER (WHERE d >= b.t_max - 30)::BIGINT frequency_30d, count(*) FILTER (WHERE d >= b.t_max - 60)::BIGINT frequency_60d,
   count(*) FILTER (WHERE d >= b.t_max - 90)::BIGINT frequency_90d
-FROM e JOIN b USING (field) GROUP BY e.field, dealer_id, b.t_max
+FROM e JOIN b USING (field) WHERE dealer_id IS NOT NULL GROUP BY e.field, dealer_id, b.t_max
 """
 
 # Reference SQL (DuckDB): gap profile of date fields.

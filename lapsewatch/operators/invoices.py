@@ -14,8 +14,17 @@ def invoice_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated(load(spark, data_dir, "invoice_lines"), "dealer_id", "invoice_date")
 
 
+def purchases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Dealer, date ``d`` and ``columns`` of each invoice line; a re-exported copy of a line counts once."""
+    lines = invoice_events(spark, data_dir).select("invoice_id", "line_no", "dealer_id", "d", *columns)
+    return lines.dropDuplicates(["invoice_id", "line_no"]).drop("invoice_id", "line_no")
+
+
 # DuckDB CTE text for the same rows, shared by the SQL checks.
 DUCK_EVENTS = (
     "ev AS (SELECT *, " + duck_date("invoice_date") + " AS d FROM invoice_lines WHERE dealer_id IS NOT NULL),"
     " e AS (SELECT * FROM ev WHERE d IS NOT NULL)"
 )
+
+# The same with every line once.
+DUCK_PURCHASES = DUCK_EVENTS + ", p AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM e)"

@@ -157,35 +157,43 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(_union(parts).drop("_pos"), spark, "column_profile")
 
 
+def date_evidence(rows: DataFrame, columns: list[str], order: Column, is_value, is_date) -> DataFrame:
+    """Per text column: ``_values`` that count, ``_bad`` ones that are no date, and ``_led`` values before the first of these.
+
+    ``order`` gives the order of the rows.  Each distinct value is parsed once, and plain aggregates tell whether a
+    column starts with dates, without ranking its values.
+    """
+    kinds = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("value")) for c in columns]))
+    long = rows.select(order.alias("_order"), kinds.alias("kv")).select("_order", "kv.*").where(is_value(F.col("value")))
+    distinct = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"), F.min("_order").alias("_order")).withColumn("_date", is_date(F.col("value")))
+    firsts = distinct.groupBy("column").agg(F.sum("_n").alias("_values"), F.sum(F.when(~F.col("_date"), F.col("_n")).otherwise(0)).alias("_bad"),
+                                            F.min(F.when(~F.col("_date"), F.col("_order"))).alias("_first"))
+    mixed = firsts.where("_bad > 0 and _bad < _values").select("column", "_first")
+    led = long.join(F.broadcast(mixed), "column").groupBy("column").agg(F.count_if(F.col("_order") < F.col("_first")).alias("_led"))
+    return firsts.drop("_first").join(led, "column", "left").fillna(0, ["_led"])
+
+
+def semantic_type(numeric: Column, temporal: Column, rows: Column, distinct: Column) -> Column:
+    """Type of a column with ``date_evidence``: text that starts with dates but is not all dates stays text."""
+    few = (distinct / rows < 0.05) & (distinct < 50)
+    return (F.when(numeric, "numeric").when(temporal, "datetime").when(F.coalesce("_values", F.lit(0)) == 0, "text").when(F.col("_bad") == 0, "datetime")
+             .when(F.col("_led") >= FIRST_VALUES, "text").when(few, "categorical").otherwise("text"))
+
+
+def upload_types(df: DataFrame, source: str) -> DataFrame:
+    """Rows, distinct values and semantic type of each column of one uploaded table."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    numeric, temporal = [f.name for f in df.schema.fields if _is_numeric(f.dataType)], _temporal_names(df)
+    evidence = date_evidence(with_file_order(df), text, F.struct("_file", "_row"),
+                             lambda c: c.isNotNull() & ~F.lower(F.trim(c)).isin(*UPLOAD_NULL_WORDS), lambda c: parse_date(c).isNotNull())
+    x = basic_profile(df, source).join(evidence, "column", "left")
+    kind = semantic_type(F.col("column").isin(numeric), F.col("column").isin(temporal), F.col("rows"), F.col("distinct_count"))
+    return x.select("source", "column", F.col("rows").cast("long").alias("n_rows"), F.col("distinct_count").cast("long").alias("n_distinct"), kind.alias("semantic"))
+
+
 def upload_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Semantic type of each column by the upload rules (numeric, datetime, categorical or text)."""
-    parts = []
-    for s in UPLOAD_SOURCES:
-        df = load(spark, data_dir, s)
-        prof = basic_profile(df, s)
-        dl = date_like_columns(df)
-        text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        if text_cols:
-            bad = df.select(F.explode(F.array(*[
-                F.struct(F.lit(c).alias("column"),
-                         (F.col(c).isNotNull() & ~F.lower(F.trim(F.col(c))).isin(*UPLOAD_NULL_WORDS)
-                          & parse_date(c, month_first=False).isNull()).cast("int").alias("bad")) for c in text_cols
-            ])).alias("kv")).select("kv.*").groupBy("column").agg(F.sum("bad").alias("_bad"))
-        else:
-            bad = spark.createDataFrame([], "column STRING, _bad LONG")
-        x = prof.join(dl, "column", "left").join(bad, "column", "left")
-        numeric = {f.name for f in df.schema.fields if _is_numeric(f.dataType)}
-        temporal = set(_temporal_names(df))
-        num_col = F.col("column").isin(*numeric) if numeric else F.lit(False)
-        tmp_col = F.col("column").isin(*temporal) if temporal else F.lit(False)
-        date_text = F.coalesce("first_ok", F.lit(False)) & (F.coalesce("_bad", F.lit(1)) == 0)
-        sem = (F.when(num_col, "numeric").when(F.col("null_count") == F.col("rows"), "text")
-                .when(tmp_col | date_text, "datetime")
-                .when((F.col("distinct_count") / F.col("rows") < 0.05) & (F.col("distinct_count") < 50), "categorical")
-                .otherwise("text"))
-        parts.append(x.select("source", "column", F.col("rows").cast("long").alias("n_rows"),
-                              F.col("distinct_count").cast("long").alias("n_distinct"), sem.alias("semantic")))
-    return _union(parts)
+    return _union([upload_types(load(spark, data_dir, s), s) for s in UPLOAD_SOURCES])
 
 
 def analysis_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,25 +82,32 @@ def test_column_profile(spark, folder):
             assert got[(src, c)] == (n, int(s.isna().sum()), d, sem), (src, c)
 
 
+def upload_type(s, is_null_word, is_date):
+    """Type of a text column: rows with a null word do not count as dates or otherwise."""
+    values = [v for v in s.dropna() if not is_null_word(v)]
+    dates = [is_date(v) for v in values]
+    if not values:
+        return "text"
+    if all(dates):
+        return "datetime"
+    if len(values) > 20 and all(dates[:20]):
+        return "text"
+    d = distinct(s)
+    return "categorical" if d / len(s) < 0.05 and d < 50 else "text"
+
+
 def test_upload_and_analysis_types(spark, folder):
     up = {(r.source, r.column): r.semantic for r in P.upload_type_inference(spark, folder).collect()}
     for src in P.UPLOAD_SOURCES:
         df = pd.read_parquet(f"{folder}/{src}.parquet")
         for c in df.columns:
-            s, n = df[c], len(df)
-            d = distinct(s)
-            others_parse = s.dtype == object and all(
-                parse(v) is not None for v in s.dropna() if v.strip(" ").lower() not in ("", "na", "n/a", "null"))
+            s = df[c]
             if pd.api.types.is_numeric_dtype(s):
                 want = "numeric"
-            elif s.isna().all():
-                want = "text"
-            elif is_temporal(s) or (first_parse(s) and others_parse):
+            elif is_temporal(s):
                 want = "datetime"
-            elif d / n < 0.05 and d < 50:
-                want = "categorical"
             else:
-                want = "text"
+                want = upload_type(s, lambda v: v.strip(" ").lower() in ("", "na", "n/a", "null"), lambda v: parse(v, True) is not None)
             assert up[(src, c)] == want, (src, c)
     an = {r.column: r.dtype for r in P.analysis_type_inference(spark, folder).collect()}
     df = pd.read_parquet(f"{folder}/invoice_lines.parquet").drop(columns=["dealer_id"])
