@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from lapsewatch.operators.ranking import exact_rank
 from lapsewatch.operators.secondary import first_records
 from lapsewatch.plans.explain import compile_ensemble, contributions
 from lapsewatch.plans.matrix import BASKET_COLUMNS, SECONDARY_FEATURES, TIMING_COLUMNS, invoice_matrix
-from lapsewatch.plans.training import TrainedSet, importances, load_model, output_root, score, trained
+from lapsewatch.plans.training import TrainedSet, importances, load_model, output_root, score, score_matrix, trained
 from lapsewatch.session import write_table
 from lapsewatch.sources.schemas import ROLES
 from lapsewatch.sources.tables import load
@@ -268,18 +267,10 @@ def rescore(spark: SparkSession, invoices: DataFrame, dealers: DataFrame, meta_p
     meta = read_model_meta(spark, meta_path)
     model = load_model(meta["models"][meta["champion"]])
     events = invoices.where(F.col("dealer_id").isNotNull()).withColumn("d", parse_date("invoice_date")).where(F.col("d").isNotNull())
-    feats = invoice_matrix(events)
-    for f in meta["features"]:
-        if f not in feats.columns:
-            feats = feats.withColumn(f, F.lit(0.0))
-    feats = feats.fillna(0, subset=meta["features"])
-    for f in meta["features"]:
-        feats = feats.withColumn(f, F.col(f).cast("double"))
-    vec = VectorAssembler(inputCols=meta["features"], outputCol="features").transform(feats)
-    scored = score(model, vec)
+    scored = score_matrix(invoice_matrix(events), model, meta["features"])
     asof = events.agg(F.max("d").alias("scored_on"))
     names = first_records(dealers).select("dealer_id", "dealer_name", "territory")
-    x = ev.with_bounds(scored.select("dealer_id", F.col("probability_1").alias("churn_probability")), asof)
+    x = ev.with_bounds(scored, asof)
     return x.join(names, "dealer_id", "left").select("dealer_id", "dealer_name", "territory", "churn_probability",
                                                      risk_tier("churn_probability").alias("risk_tier"), "scored_on")
 

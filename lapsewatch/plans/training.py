@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.auc import exact_auc
-from lapsewatch.operators.labels import stratify
-from lapsewatch.plans.matrix import labelled_matrix
+from lapsewatch.operators.labels import cutoff_or_fail, prediction_labels, stratify
+from lapsewatch.plans.matrix import invoice_matrix, labelled_matrix
 from lapsewatch.session import output_root, run_concurrently, write_table
 
 SEED = 42
@@ -105,16 +105,20 @@ class TrainedSet:
         return max(self.results, key=lambda n: (self.results[n]["composite"], n == "gradient_boosting"))
 
 
-#: Tasks that share the training rows, dealt by dealer; the fitted models depend on it, so it does not follow the cluster.
-TRAINING_PARTITIONS = 8
+#: Dealers that one training task holds.  The number of tasks follows the data, never the cluster: fitted models depend on it.
+DEALERS_PER_TASK = 100_000
+
+
+def training_rows(assembled: DataFrame) -> DataFrame:
+    """The rows in fixed partitions and in a fixed order, so that seeded sampling gives the same model on any cluster."""
+    return assembled.repartition(-(-assembled.count() // DEALERS_PER_TASK) or 1, "dealer_id").sortWithinPartitions("dealer_id").cache()
 
 
 def fit_models(matrix: DataFrame, features: list[str], names=MODEL_NAMES, seed: int = SEED,
-               trees: int | None = None, depth: int | None = None, partitions: int = TRAINING_PARTITIONS) -> TrainedSet:
+               trees: int | None = None, depth: int | None = None) -> TrainedSet:
     """Split 80/20 (stratified), fit each learner on the train part, evaluate on the hold-out.
 
     ``trees`` / ``depth`` override the learners' defaults (100 x 5 boosted, 100 x 8 forest).
-    ``partitions`` is the number of tasks that share the training rows; raise it for many millions of dealers.
     """
     data, kept = prepare(matrix, features)
     split = stratify(data.select("dealer_id", "churn_label"), seed)
@@ -126,8 +130,8 @@ def fit_models(matrix: DataFrame, features: list[str], names=MODEL_NAMES, seed:
     counts = {r["churn_label"]: r["count"] for r in train.groupBy("churn_label").count().collect()}
     if len(counts) < 2:
         raise ValueError("training needs both classes")
-    # fixed partitions and a fixed row order make seeded sampling, and so the fitted models, reproducible on any cluster
-    train = train.repartition(partitions, "dealer_id").sortWithinPartitions("dealer_id").cache()
+    train = training_rows(train)
+
     def fit_one(name):
         model = learner(name, trees, depth).fit(train)
         result = metrics(score(model, test))
@@ -177,6 +181,22 @@ def trained(spark: SparkSession, data_dir: str, with_secondary=False, window_day
     return ts
 
 
+def score_matrix(matrix: DataFrame, model, features: list[str]) -> DataFrame:
+    """``dealer_id, churn_probability`` of each row of a feature matrix; features that it lacks count as 0, like nulls."""
+    columns = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) if f in matrix.columns else F.lit(0.0).alias(f) for f in features]
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(matrix.select("dealer_id", *columns))
+    return score(model, rows).select("dealer_id", F.col("probability_1").alias("churn_probability"))
+
+
+def trained_on(events: DataFrame, name: str, window_days: int = 90) -> TrainedSet:
+    """Both models fitted on ``events`` alone: labels from their last ``window_days``, features from the rows before."""
+    _, _, cutoff = cutoff_or_fail(events, window_days)
+    labels = prediction_labels(events, window_days).select("dealer_id", "churn_label")
+    features = invoice_matrix(events.where(F.col("d") <= F.lit(cutoff)))
+    matrix = write_table(features.join(labels, "dealer_id"), events.sparkSession, f"feature_matrix/{name}")
+    return fit_models(matrix, [c for c in features.columns if c != "dealer_id"])
+
+
 def load_model(path: str):
     """Load a saved boosted-tree or random-forest classifier."""
     try:
