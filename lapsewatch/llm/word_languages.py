@@ -188,9 +188,12 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 150, characters: int
     and of each text at most ``characters`` in a row, from a place that its hash tells.  None without such texts."""
     known = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).filter("lang is not null").filter(F.col("text").rlike(r"\p{L}"))
     hashed = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
-    chosen = hashed.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).filter(F.col("place") <= rows_per_language)
+    # first within 64 parts of each language, so that one with a third of all texts is not ranked by a single task
+    chosen = hashed.withColumn("part", F.pmod("hash", F.lit(64)))
+    for group in (["lang", "part"], ["lang"]):
+        chosen = chosen.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("hash"))).filter(F.col("place") <= rows_per_language)
     start = F.pmod("hash", F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
-    sample = known.withColumn("hash", F.xxhash64("text")).join(F.broadcast(chosen.drop("place")), ["lang", "hash"])
+    sample = known.withColumn("hash", F.xxhash64("text")).join(F.broadcast(chosen.drop("part", "place")), ["lang", "hash"])
     rows = sample.select("lang", "hash", F.substring("text", start, F.lit(characters)).alias("text")).dropDuplicates(["lang", "hash"]).collect()
     texts = [(r["lang"], r["text"].lower()) for r in sorted(rows, key=lambda r: (r["lang"], r["hash"]))]
     return LanguageField.fitted(texts) if any(_plain([t]).split() for _, t in texts) else None
