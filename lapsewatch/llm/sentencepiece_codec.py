@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from lapsewatch.llm.bpe import BoundedCache, PrefixEncoder
 
@@ -60,27 +60,33 @@ class PieceTransducer:
         return b"".join(map(self.text.__getitem__, memoryview(ids).cast("i")))[1:].decode()
 
 
-def encode_pieces(docs: DataFrame, model_file: str, column: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, column: str = "text", decode: bool = False) -> DataFrame:
     """All columns of ``docs`` with ``piece_ids array<int>`` and ``n_pieces long``, without begin and end marks.
 
-    A null or empty text has no pieces.  Columns of these names are replaced.
+    A null or empty text has no pieces.  With ``decode``, the ids are also decoded again, and ``restored boolean``
+    says whether they give the text (a null text counts as empty).  Columns of these names are replaced.
     """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    kept = docs.drop("piece_ids", "n_pieces")
+    kept = docs.drop("piece_ids", "n_pieces", *(["restored"] if decode else []))
+    added = [StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", LongType()), *([StructField("restored", BooleanType())] if decode else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = PieceTransducer(model.value)
         for batch in batches:
             at = batch.schema.names.index(column)
             for part in (batch.slice(k, 1000) for k in range(0, len(batch), 1000)):
-                packed = [transducer.encode(x.as_py() or "") for x in part.column(at)]
+                texts = [x.as_py() or "" for x in part.column(at)]
+                packed = list(map(transducer.encode, texts))
                 sizes = np.array([len(x) // 4 for x in packed], np.int64)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
                 ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids, pa.array(sizes)], [*part.schema.names, "piece_ids", "n_pieces"])
+                new = [ids, pa.array(sizes)]
+                if decode:
+                    new.append(pa.array([transducer.decode(x) == t for x, t in zip(packed, texts)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *(f.name for f in added)])
 
-    return kept.mapInArrow(encode, StructType([*kept.schema, StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", LongType())]))
+    return kept.mapInArrow(encode, StructType([*kept.schema, *added]))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, key: str = "doc_id") -> DataFrame:
@@ -99,6 +105,6 @@ def decode_pieces(encoded: DataFrame, model_file: str, key: str = "doc_id") -> D
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document as ids of the 32k SentencePiece model in ``$TOKENIZER_DIR``."""
+    """Every document as ids of the 32k SentencePiece model in ``$TOKENIZER_DIR``, and whether they decode to its text."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).drop("text")
+    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), decode=True).drop("text")

@@ -171,6 +171,7 @@ def test_pieces_equal_the_library_and_round_trip(odd):
     for r in encoded.collect():
         assert r["piece_ids"] == library.encode(r["text"] or "") and r["n_pieces"] == len(r["piece_ids"])
     assert sorted(r["text"] for r in decode_pieces(encoded, model).collect()) == sorted(t or "" for t in [*ODD, ODD[4]])
+    assert all(r["restored"] for r in encode_pieces(odd, model, decode=True).collect())
     with open(model, "rb") as file:
         transducer = PieceTransducer(file.read())
     chance = random.Random(5)
