@@ -43,7 +43,10 @@ class PieceTransducer:
         self.lattice = PrefixEncoder(self.ids, lambda a, b: weight.get(a + b))
         self.paths = BoundedCache(self._path, 800_000)
         self.words = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-        self.text = {i: p.replace(BLANK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        text = {i: p.replace(BLANK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        written = [text.get(i, b"") for i in pieces]
+        self.written, self.sizes = np.frombuffer(b"".join(written), np.uint8), np.array([len(w) for w in written])
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def _path(self, word: str) -> bytes:
         out = array("i")
@@ -56,8 +59,15 @@ class PieceTransducer:
         words = self.words.findall(BLANK + text.replace(" ", BLANK)) if text else []
         return b"".join(map(self.paths.__getitem__, words))
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.text.__getitem__, memoryview(ids).cast("i")))[1:].decode()
+    def decode(self, ids: bytes, together: int = 1 << 18) -> str:
+        """The text of packed ids; their bytes are gathered at once, for ``together`` ids at a time."""
+        out = []
+        for k in range(0, len(ids) // 4, together):
+            part = np.frombuffer(ids, np.int32, min(together, len(ids) // 4 - k), 4 * k)
+            sizes = self.sizes[part]
+            first = np.cumsum(sizes) - sizes
+            out.append(self.written[np.repeat(self.starts[part] - first, sizes) + np.arange(sizes.sum())].tobytes())
+        return b"".join(out)[1:].decode()
 
 
 def encode_pieces(docs: DataFrame, model_file: str, column: str = "text", decode: bool = False) -> DataFrame:
