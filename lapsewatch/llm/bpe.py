@@ -73,13 +73,52 @@ class PrefixEncoder:
             if last[p] < 0:
                 last[p], counts[p] = self.nothing, counts[p - 1] + 1
 
-    def encode(self, text: str) -> list[str]:
-        _, last = self.prefixes(text)
-        end, found = len(text), []
-        while end:
-            found.append(text[end - 1] if last[end] == self.nothing else self.tokens[last[end]])
-            end -= len(found[-1])
-        return found[::-1]
+
+class PathEncoder(PrefixEncoder):
+    """The encoding of a whole string only, found without that of every prefix.
+
+    Tokens are arcs between positions.  The search follows the longest arc that may come next and turns back
+    where none may.  A position can be reached in one way only, so one that was left is never tried again.
+    """
+
+    def __init__(self, tokens: Iterable[str], rank: Callable[[str, str], float | None]):
+        super().__init__(tokens, rank)
+        number = {token: i for i, token in enumerate(self.tokens)}
+        self.sizes = [*map(len, self.tokens), 1]
+        self.most = max(self.sizes)
+        #: For every beginning of a token: the longest token that it begins with.
+        self.longest: dict[str, int] = {}
+        for begin in sorted({t[:n] for t in self.tokens for n in range(1, len(t) + 1)}, key=len):
+            self.longest[begin] = number.get(begin, self.longest.get(begin[:-1], self.nothing))
+        #: For every token: the next shorter one at the same place; -1 after the last.
+        self.shorter = [self.longest.get(t[:-1], self.nothing) if len(t) > 1 else -1 for t in self.tokens] + [-1]
+
+    def _arc(self, text: str, at: int) -> int:
+        ahead = text[at : at + self.most]
+        return self.longest.get(ahead[: self.matches.longest_prefix(ahead)], self.nothing)
+
+    def encode(self, text: str) -> list[int]:
+        """Indexes of the tokens; ``nothing`` for a character without one."""
+        allowed, sizes, size, nothing = self.allowed, self.sizes, self.nothing + 1, self.nothing
+        path, at, left, closed = [], 0, nothing, set()
+        arc = self._arc(text, 0)
+        while at < len(text):
+            while arc >= 0:
+                if at + sizes[arc] not in closed:
+                    follows = arc == nothing or allowed.get(left * size + arc)
+                    if self._may_follow(left * size + arc) if follows is None else follows:
+                        break
+                arc = self.shorter[arc]
+            if arc >= 0:
+                path.append(arc)
+                at += sizes[arc]
+                left, arc = arc, self._arc(text, at)
+            else:
+                closed.add(at)
+                back = path.pop()
+                at -= sizes[back]
+                left, arc = path[-1] if path else nothing, self.shorter[back]
+        return path
 
 
 class BoundedCache(dict):

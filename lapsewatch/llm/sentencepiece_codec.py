@@ -4,7 +4,8 @@ The transducer is compiled once from the model: the normaliser writes blanks as
 front, each piece is an arc from its characters to its id, and characters without a piece leave
 through their UTF-8 bytes.  Composed with an input, it gives a lattice over the input's positions.
 In a BPE model, an arc may only follow another if merging both strings keeps them apart; all other
-continuations weigh infinity.  Exactly one path of finite weight is left, and it is the model's encoding.
+continuations weigh infinity.  Exactly one path of finite weight is left, and it is the model's encoding:
+the search for the shortest path ends with the first one that it finds.
 No piece spans the end of a word, so words are composed one by one and their paths are kept.
 """
 
@@ -14,6 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from lapsewatch.llm.bpe import BoundedCache, PrefixEncoder
+from lapsewatch.llm.bpe import BoundedCache, PathEncoder
 
 BLANK = "▁"
 
@@ -40,7 +42,8 @@ class PieceTransducer:
         if any(BLANK in p.lstrip(BLANK) for p in self.ids):
             raise ValueError("the model has pieces that span words")
         weight = {p: -source.get_score(i) for p, i in self.ids.items()}
-        self.lattice = PrefixEncoder(self.ids, lambda a, b: weight.get(a + b))
+        self.lattice = PathEncoder(self.ids, lambda a, b: weight.get(a + b))
+        self.numbers = [*self.ids.values()]
         self.paths = BoundedCache(self._path, 800_000)
         self.words = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
         text = {i: p.replace(BLANK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
@@ -49,9 +52,14 @@ class PieceTransducer:
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def _path(self, word: str) -> bytes:
-        out = array("i")
-        for piece in self.lattice.encode(word):
-            out.extend([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()])
+        path, lattice = self.lattice.encode(word), self.lattice
+        if lattice.nothing not in path:
+            return array("i", map(self.numbers.__getitem__, path)).tobytes()
+        out, at = array("i"), 0
+        for arc in path:
+            end = at + lattice.sizes[arc]
+            out.extend([self.numbers[arc]] if arc != lattice.nothing else map(self.bytes.__getitem__, word[at:end].encode()))
+            at = end
         return out.tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -70,6 +78,12 @@ class PieceTransducer:
         return b"".join(out)[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def compiled(model: bytes) -> PieceTransducer:
+    """One transducer for each Python worker, which keeps the paths of its words from task to task."""
+    return PieceTransducer(model)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, column: str = "text", decode: bool = False) -> DataFrame:
     """All columns of ``docs`` with ``piece_ids array<int>`` and ``n_pieces long``, without begin and end marks.
 
@@ -82,7 +96,7 @@ def encode_pieces(docs: DataFrame, model_file: str, column: str = "text", decode
     added = [StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", LongType()), *([StructField("restored", BooleanType())] if decode else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model.value)
+        transducer = compiled(model.value)
         for batch in batches:
             at = batch.schema.names.index(column)
             for part in (batch.slice(k, 1000) for k in range(0, len(batch), 1000)):
@@ -105,7 +119,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, key: str = "doc_id") -> D
         model = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model.value)
+        transducer = compiled(model.value)
         for batch in batches:
             texts = [None if x is None else transducer.decode(array("i", x).tobytes()) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], [key, "text"])
