@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import duck_date
 from lapsewatch.functions.text import clean_label, duck_blank
 from lapsewatch.operators import events as ev
-from lapsewatch.operators.invoices import DUCK_PURCHASES, purchases
+from lapsewatch.operators.invoices import DUCK_PURCHASES, invoice_events
+from lapsewatch.session import write_table
 from lapsewatch.sources.tables import load
 
 SIGNALS = ("order_gap", "categories", "discount_rate", "credit_use", "claims", "tickets", "visits")
@@ -29,15 +30,17 @@ def _counts(rows: DataFrame, name: str, key: str) -> DataFrame:
 def signal_changes(lines: DataFrame, credit: DataFrame, counted: dict[str, tuple[DataFrame, str]], days: int = 90) -> DataFrame:
     """``dealer_id, signal, previous, current, change`` for dealers that bought in either period.
 
-    ``lines`` holds each purchase once (dealer_id, d, category, discount_amount, gross_amount), ``credit`` the
-    month-end snapshots (dealer_id, d, outstanding_amount, credit_limit) and ``counted`` the rows (dealer_id, d) of
-    each counted signal with their id column.
+    ``lines`` holds the dated invoice lines (invoice_id, line_no, dealer_id, d, category, discount_amount,
+    gross_amount), ``credit`` the month-end snapshots (dealer_id, d, outstanding_amount, credit_limit) and ``counted``
+    the rows (dealer_id, d) of each counted signal with their id column.  Copies of a line share its date, so only the
+    lines of the two periods are looked through for copies; their sums per day and category are written once.
     """
     latest = lines.agg(F.max("d").alias("t_max"))
-    bought = in_periods(lines, latest, days)
     positive = F.col("gross_amount") > 0
-    daily = bought.groupBy("dealer_id", "now", "d").agg(F.sum(F.when(positive, F.col("discount_amount"))).alias("discount"),
-                                                        F.sum(F.when(positive, F.col("gross_amount"))).alias("gross"))
+    recent = in_periods(lines, latest, days).dropDuplicates(["invoice_id", "line_no"])
+    bought = write_table(recent.groupBy("dealer_id", "now", "d", "category").agg(
+        F.sum(F.when(positive, F.col("discount_amount"))).alias("discount"), F.sum(F.when(positive, F.col("gross_amount"))).alias("gross")), lines.sparkSession, "signal_purchases")
+    daily = bought.groupBy("dealer_id", "now", "d").agg(F.sum("discount").alias("discount"), F.sum("gross").alias("gross"))
     gap = F.when(F.count("d") > 1, F.datediff(F.max("d"), F.min("d")) / (F.count("d") - 1))
     orders = daily.groupBy("dealer_id", "now").agg(gap.alias("order_gap"), F.try_divide(F.sum("discount"), F.sum("gross")).alias("discount_rate"))
     orders = orders.select("dealer_id", "now", F.explode(F.create_map(F.lit("order_gap"), "order_gap", F.lit("discount_rate"), "discount_rate")).alias("signal", "value"))
@@ -64,7 +67,8 @@ def dealer_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order gap, categories bought again, discount, credit use, claims, tickets and visits of the latest 90 days
     against the 90 days before."""
     credit = load(spark, data_dir, "credit_snapshots").where("dealer_id is not null").withColumn("d", F.col("as_of_date"))
-    return signal_changes(purchases(spark, data_dir, "category", "discount_amount", "gross_amount"), credit, {
+    lines = invoice_events(spark, data_dir).select("invoice_id", "line_no", "dealer_id", "d", "category", "discount_amount", "gross_amount")
+    return signal_changes(lines, credit, {
         "claims": (ev.dated(load(spark, data_dir, "claims"), "dealer_id", "claim_date"), "claim_id"),
         "tickets": (ev.dated(load(spark, data_dir, "service_tickets"), "mapped_dealer_id", "ticket_date"), "ticket_id"),
         "visits": (ev.dated(load(spark, data_dir, "field_visits"), "dealer_id", "visit_date"), "visit_id"),
