@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import events as ev
 from lapsewatch.operators.invoices import DUCK_PURCHASES, purchases
 from lapsewatch.operators.secondary import first_records
-from lapsewatch.session import checkpoint_dir
+from lapsewatch.session import checkpoint_dir, write_table
 from lapsewatch.sources.tables import load
 
 
@@ -43,9 +43,8 @@ def distributors(parents: DataFrame) -> DataFrame:
 
 def distributor_recovery_list(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """Dealers below a distributor, at any depth, that have been silent for over ``days``, with the value of their last year."""
-    lines = purchases(spark, data_dir, "net_amount")
-    day = lines.groupBy("dealer_id", "d").agg(F.sum("net_amount").alias("net"))
-    last = ev.with_bounds(day.groupBy("dealer_id").agg(F.max("d").alias("last_purchase")), lines.agg(F.max("d").alias("t_max")))
+    day = write_table(purchases(spark, data_dir, "net_amount").groupBy("dealer_id", "d").agg(F.sum("net_amount").alias("net")), spark, "daily_sales")
+    last = ev.with_bounds(day.groupBy("dealer_id").agg(F.max("d").alias("last_purchase")), day.agg(F.max("d").alias("t_max")))
     silent = last.withColumn("silent_days", F.datediff("t_max", "last_purchase")).where(F.col("silent_days") > days)
     net = day.join(silent, "dealer_id").groupBy("dealer_id", "last_purchase", "silent_days").agg(
         F.coalesce(F.sum(F.when(F.datediff("last_purchase", "d") < 365, F.col("net"))), F.lit(0.0)).alias("net_last_year"))

@@ -65,7 +65,8 @@ def territory_call_sheet(spark: SparkSession, data_dir: str, least_auc: float =
     """
     ts = trained(spark, data_dir)
     result = ts.results[ts.champion]
-    lines = purchases(spark, data_dir, "sku_id", "net_amount")
+    # revenue, last orders and reasons all start from each dealer's products per day
+    lines = write_table(purchases(spark, data_dir, "sku_id", "net_amount").groupBy("dealer_id", "d", "sku_id").agg(F.sum("net_amount").alias("net_amount")), spark, "daily_products")
     revenue = yearly_revenue(lines).join(lines.groupBy("dealer_id").agg(F.max("d").alias("last_order")), "dealer_id")
     chosen = most_worth_a_call(current_scores(spark, data_dir), revenue, first_records(load(spark, data_dir, "dealers")))
     if result["auc"] < least_auc or result["f1"] < least_f1:
