@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.labels import prediction_labels
 from lapsewatch.plans.matrix import invoice_matrix
-from lapsewatch.plans.training import fit_models, importances
+from lapsewatch.plans.training import SCORED_PER_TASK, fit_models, importances
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +42,11 @@ def test_planted_churners_are_found(spark, planted):
         assert abs(r["composite"] - (0.3 * r["auc"] + 0.3 * r["f1"] + 0.2 * r["precision"] + 0.2 * r["recall"])) < 1e-12
         imp = importances(ts.models[name], ts.features)
         assert abs(sum(v for _, v in imp) - 1.0) < 1e-9
+
+
+def test_dealers_are_spread_evenly_over_scoring_tasks(spark):
+    n = 3 * SCORED_PER_TASK
+    matrix = spark.range(n).selectExpr("id dealer_id", "cast(id % 100 as double) a", "cast(id % 100 < 30 as int) churn_label")
+    rows = fit_models(matrix, ["a"], trees=1, depth=1).assembled
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n and len(sizes) == 3 and max(sizes) < 1.2 * SCORED_PER_TASK
