@@ -10,13 +10,12 @@ Scoring runs in ``mapInPandas`` over the dealers' partitions.  For a leaf with
 ``m`` distinct path features and a dealer's 0/1 indicators ``o`` (does the
 dealer satisfy the path's interval for that feature), the leaf adds
 
-    phi_i += v * (o_i - z_i) * sum_k w(k, m) * [t^k] prod_{j != i} (z_j + o_j t),
-    w(k, m) = k! (m - 1 - k)! / m!
+    phi_i += v * (o_i - z_i) * integral over t from 0 to 1 of prod_{j != i} (z_j (1 - t) + o_j t)
 
 to feature i -- the Shapley value of the path-dependent expectation
-(Lundberg et al., 2018).  The polynomial is built once per leaf and divided by
-each factor, vectorised over all leaves with the same ``m`` and all dealers
-of a batch.  ``base + sum(phi) == margin`` holds exactly up to rounding.
+(Lundberg et al., 2018).  The sums are vectorised over leaves with the same
+``m`` and over the possible indicators, or over the dealers of a batch when
+these are fewer.  ``base + sum(phi) == margin`` holds exactly up to rounding.
 """
 
 from __future__ import annotations
@@ -107,44 +106,64 @@ def compile_ensemble(spark: SparkSession, model, model_path: str) -> CompiledEns
     return CompiledEnsemble(groups, base, n_features, "log_odds" if is_gbt else "probability")
 
 
-def shap_values(ens: CompiledEnsemble, X: np.ndarray, leaf_block: int = 512) -> tuple[np.ndarray, np.ndarray]:
-    """(phi [rows x features], margin [rows]) for a dense feature matrix ``X``."""
+#: Numbers that the working arrays of one block of leaves hold at most.
+BLOCK_SIZE = 1 << 20
+
+
+def _leaf_shares(o: np.ndarray, z: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """What each leaf adds to each of its ``m`` features, ``(m, L, K)``, for indicators ``o`` of shape ``(L, m, K)``."""
+    m = z.shape[1]
+    # Gauss-Legendre nodes on 0..1, exact for the degree m - 1 of the product
+    nodes, weights = np.polynomial.legendre.leggauss((m + 1) // 2)
+    shares = np.zeros((m, len(v), o.shape[2]))
+    for t, weight in zip((nodes + 1) / 2, weights / 2):
+        factors = z[:, :, None] * (1 - t) + o * t
+        after = [np.full(shares.shape[1:], weight)]
+        for j in range(m - 1, 0, -1):
+            after.append(after[-1] * factors[:, j])
+        before = 1.0
+        for i in range(m):
+            shares[i] += before * after[m - 1 - i]
+            before = before * factors[:, i]
+    return shares * (v[:, None, None] * (o - z[:, :, None])).transpose(1, 0, 2)
+
+
+def shap_values(ens: CompiledEnsemble, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(phi [rows x features], margin [rows]) for a dense feature matrix ``X``.
+
+    A leaf with ``m`` features treats all rows with the same ``m`` indicators alike.  With more rows than
+    the ``2^m`` possible cases, each case is worked out once and the rows look theirs up.
+    """
     R = X.shape[0]
+    columns = np.ascontiguousarray(X.T)
     phi = np.zeros((ens.n_features, R))
     margin = np.zeros(R)
     for m, g in ens.groups.items():
         if m == 0:
             margin += g["v"].sum()
             continue
-        w = np.array([math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m) for k in range(m)])
+        look_up = R > 2**m
+        cases = (np.arange(2**m) >> np.arange(m)[:, None] & 1).astype(float) if look_up else None
+        leaf_block = max(1, BLOCK_SIZE // ((2**m if look_up else R) * (m + 1)))
         for start in range(0, len(g["v"]), leaf_block):
             sl = slice(start, start + leaf_block)
             feat, lo, hi, z, v = g["feat"][sl], g["lo"][sl], g["hi"][sl], g["z"][sl], g["v"][sl]
-            xs = X.T[feat]                                    # (L, m, R)
-            o = ((xs > lo[:, :, None]) & (xs <= hi[:, :, None])).astype(float)
-            margin += (v[:, None] * o.prod(axis=1)).sum(axis=0)
-            L = len(v)
-            poly = np.zeros((L, R, m + 1))
-            poly[:, :, 0] = 1.0
-            for j in range(m):
-                zj = z[:, j][:, None, None]
-                oj = o[:, j, :][:, :, None]
-                shifted = np.concatenate([np.zeros((L, R, 1)), poly[:, :, :-1]], axis=2)
-                poly = zj * poly + oj * shifted
-            for i in range(m):
-                zi = z[:, i][:, None]
-                oi = o[:, i, :]
-                q = np.zeros((L, R, m))
-                # divide by (z_i + t) where o_i = 1 (synthetic division from the top)
-                q[:, :, m - 1] = poly[:, :, m]
-                for k in range(m - 1, 0, -1):
-                    q[:, :, k - 1] = poly[:, :, k] - zi * q[:, :, k]
-                # divide by the constant z_i where o_i = 0
-                q0 = poly[:, :, :m] / np.where(zi > 0, zi, 1.0)[:, :, None]
-                q = np.where(oi[:, :, None] > 0, q, q0)
-                s = (q * w[None, None, :]).sum(axis=2)          # (L, R)
-                contrib = v[:, None] * (oi - zi) * s
-                np.add.at(phi, feat[:, i], contrib)
+            if not look_up:
+                xs = columns[feat]                            # (L, m, R)
+                o = ((xs > lo[:, :, None]) & (xs <= hi[:, :, None])).astype(float)
+                margin += (v[:, None] * o.prod(axis=1)).sum(axis=0)
+                for i, share in enumerate(_leaf_shares(o, z, v)):
+                    np.add.at(phi, feat[:, i], share)
+                continue
+            shares = _leaf_shares(cases[None], z, v)
+            for leaf in range(len(v)):
+                case = np.zeros(R, dtype=np.intp)
+                for i in range(m):
+                    x = columns[feat[leaf, i]]
+                    case += ((x > lo[leaf, i]) & (x <= hi[leaf, i])) * (1 << i)
+                margin += v[leaf] * (case == 2**m - 1)
+                for i in range(m):
+                    phi[feat[leaf, i]] += shares[i, leaf].take(case)
     return phi.T, margin
 
 

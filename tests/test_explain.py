@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from lapsewatch.plans.explain import compile_ensemble, contributions, shap_values
+from lapsewatch.plans.explain import CompiledEnsemble, compile_ensemble, contributions, shap_values
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,19 @@ def test_contributions_long_table(spark, data, tmp_path):
         per.setdefault(r.dealer_id, []).append(r)
     for rs in per.values():
         assert abs(rs[0].base + sum(r.contribution for r in rs) - rs[0].margin) < 1e-9
+
+
+def test_contributions_of_many_rows_take_little_memory():
+    """Rows that share a block of leaves give what each gives alone, without arrays of rows times leaves."""
+    rng = np.random.default_rng(3)
+    low = rng.normal(-1, 1, (512, 6))
+    leaves = {"v": rng.normal(size=512), "feat": np.array([rng.permutation(8)[:6] for _ in range(512)]), "lo": low, "hi": low + 2, "z": rng.uniform(0.2, 0.9, (512, 6))}
+    ens = CompiledEnsemble({6: leaves}, 0.0, 8, "log_odds")
+    X = rng.normal(size=(4000, 8))
+    tracemalloc.start()
+    phi, margin = shap_values(ens, X)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    few_phi, few_margin = shap_values(ens, X[:20])
+    assert np.allclose(phi[:20], few_phi, atol=1e-9) and np.allclose(margin[:20], few_margin, atol=1e-9)
