@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import events as ev
-from lapsewatch.operators.invoices import invoice_events, purchases
+from lapsewatch.operators.invoices import dated_lines, purchases
 from lapsewatch.operators.labels import stratify
 from lapsewatch.operators.secondary import first_records
 from lapsewatch.plans.matrix import invoice_matrix, labelled_matrix
@@ -57,7 +57,7 @@ def named_loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The number of dealers of each outcome is written as the table ``named_outcome_counts``.
     """
-    events = invoice_events(spark, data_dir)
+    events = dated_lines(load(spark, data_dir, "invoice_lines"))
     day = latest_day(events) - dt.timedelta(days=90)
     rows = named_outcomes(scored_as_of(events, day, "90_days_ago"), orders_around(events, day), first_records(load(spark, data_dir, "dealers")), day)
     rows = write_table(rows, spark, "named_losses")
@@ -79,7 +79,7 @@ def call_list_outcomes(spark: SparkSession, data_dir: str, days: int = 30) -> Da
 
     Each dealer with its tier, first visit and first order since is written as the table ``call_list_follow_up``.
     """
-    events = invoice_events(spark, data_dir)
+    events = dated_lines(load(spark, data_dir, "invoice_lines"))
     end = latest_day(events)
     day = end - dt.timedelta(days=days)
     visits = ev.dated(load(spark, data_dir, "field_visits"), "dealer_id", "visit_date").where((F.col("d") > F.lit(day)) & (F.col("d") <= F.lit(end)))
@@ -126,5 +126,5 @@ def calibrated_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         calibration.model.write().save(f"{folder}/calibration")
     error = lambda c: F.avg(F.pow(F.col(c) - F.col("churn_label"), 2))
     write_table(calibration(scored.where("part = 'test'")).agg(error("churn_probability").alias("before"), error("calibrated_probability").alias("after")), spark, "brier_scores")
-    today = calibration(score_matrix(invoice_matrix(invoice_events(spark, data_dir)), model, ts.features))
+    today = calibration(score_matrix(invoice_matrix(dated_lines(load(spark, data_dir, "invoice_lines"))), model, ts.features))
     return today.select("dealer_id", F.col("churn_probability").alias("raw_probability"), "calibrated_probability", risk_tier("calibrated_probability").alias("risk_tier"))

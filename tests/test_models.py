@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.labels import prediction_labels
-from lapsewatch.plans.matrix import invoice_matrix
+from lapsewatch.plans.matrix import invoice_matrix, observation_setup
 from lapsewatch.plans.training import SCORED_PER_TASK, fit_models, importances
 
 
@@ -50,3 +50,8 @@ def test_dealers_are_spread_evenly_over_scoring_tasks(spark):
     rows = fit_models(matrix, ["a"], trees=1, depth=1).assembled
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == n and len(sizes) == 3 and max(sizes) < 1.2 * SCORED_PER_TASK
+
+
+def test_features_are_computed_from_dates_parsed_once(spark, sf0001):
+    rows, _, _ = observation_setup(spark, sf0001)
+    assert all("/dated_lines/" in f for f in rows.inputFiles())
