@@ -43,15 +43,18 @@ def source_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_step(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left",
-              broadcast_right: bool = False) -> DataFrame:
-    """Equi-join keeping both keys; clashing names get ``_x`` (left) / ``_y`` (right). Null keys never match."""
+              strategy: str | None = None) -> DataFrame:
+    """Equi-join keeping both keys; clashing names get ``_x`` (left) / ``_y`` (right). Null keys never match.
+
+    ``strategy`` is a join hint for the right side, such as ``broadcast`` or ``shuffle_hash``.
+    """
     clash = set(left.columns) & set(right.columns)
     lsel = [F.col(c).alias(f"{c}_x" if c in clash else c) for c in left.columns]
     rsel = [F.col(c).alias(f"{c}_y" if c in clash else c) for c in right.columns]
     lk = f"{left_key}_x" if left_key in clash else left_key
     rk = f"{right_key}_y" if right_key in clash else right_key
     l2, r2 = left.select(*lsel), right.select(*rsel)
-    r2 = F.broadcast(r2) if broadcast_right else r2
+    r2 = r2.hint(strategy) if strategy else r2
     return l2.join(r2, l2[lk] == r2[rk], how)
 
 
@@ -83,16 +86,20 @@ def join_summary(joined: DataFrame) -> DataFrame:
                       F.round(mean_null, 2).alias("mean_null_pct"))
 
 
-def invoice_enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoice lines left-joined to the dealer master, then to the product master; writes the joined table.
+def enriched_lines(lines: DataFrame, dealers: DataFrame, products: DataFrame) -> DataFrame:
+    """Invoice lines left-joined to the dealer master, then to the product master.
 
-    The product master is a fixed 180-row table and is broadcast; the dealer
-    master grows with the business, so its strategy is left to AQE.
+    The product master is a fixed 180-row table and is broadcast.  The dealer
+    master grows with the business: each task hashes its dealers and streams the
+    lines past them, so that a dealer with very many lines takes no more memory.
     """
-    inv = load(spark, data_dir, "invoice_lines")
-    step1 = join_step(inv, load(spark, data_dir, "dealers"), "dealer_id", "dealer_id", "left")
-    step2 = join_step(step1, load(spark, data_dir, "sku_catalog"), "sku_id", "sku_id", "left", broadcast_right=True)
-    joined = write_table(step2, spark, "invoice_enriched")
+    named = join_step(lines, dealers, "dealer_id", "dealer_id", "left", "shuffle_hash")
+    return join_step(named, products, "sku_id", "sku_id", "left", "broadcast")
+
+
+def invoice_enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines with the columns of dealer and product master; writes the joined table."""
+    joined = write_table(enriched_lines(*(load(spark, data_dir, s) for s in ("invoice_lines", "dealers", "sku_catalog"))), spark, "invoice_enriched")
     return join_summary(joined)
 
 

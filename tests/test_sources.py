@@ -1,7 +1,7 @@
 import math
 
 from lapsewatch.functions.text import safe_float
-from lapsewatch.sources.overlap import join_step, join_steps, join_summary
+from lapsewatch.sources.overlap import enriched_lines, join_step, join_steps, join_summary
 from lapsewatch.sources.tables import load
 
 
@@ -47,3 +47,17 @@ def test_join_steps_fold_over_the_running_result(spark):
 
     rows = sorted(((r.k_x, r.name, r.label) for r in out.collect()), key=order)
     assert rows == sorted([(1, "x", "ten"), (2, None, None), (None, None, "thirty")], key=order)
+
+
+def test_lines_of_a_large_dealer_are_not_sorted_for_the_join(spark):
+    lines = spark.range(2000).selectExpr("if(id % 10 = 0, id, 7) dealer_id", "'S1' sku_id")
+    dealers = spark.createDataFrame([(7, "A"), (7, "B"), (20, "C")], "dealer_id BIGINT, dealer_name STRING")
+    joined = enriched_lines(lines, dealers, spark.createDataFrame([("S1", 5.0)], "sku_id STRING, mrp DOUBLE"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = joined.select("*")._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        assert joined.count() == 2 * 1800 + 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
