@@ -157,20 +157,36 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(_union(parts).drop("_pos"), spark, "column_profile")
 
 
-def date_evidence(rows: DataFrame, columns: list[str], order: Column, is_value, is_date) -> DataFrame:
+def _cells(rows: DataFrame, columns: list[str], *others: Column) -> DataFrame:
+    """``column, value`` of each cell, with ``others`` of its row."""
+    kinds = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("value")) for c in columns]))
+    return rows.select(*others, kinds.alias("kv")).select("*", "kv.*").drop("kv")
+
+
+def value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``column, value, n``: how often each text column has each value, null included."""
+    return _cells(rows, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def date_evidence(rows: DataFrame, columns: list[str], order: Column, is_value, is_date, values: DataFrame | None = None) -> DataFrame:
     """Per text column: ``_values`` that count, ``_bad`` ones that are no date, and ``_led`` values before the first of these.
 
-    ``order`` gives the order of the rows.  Each distinct value is parsed once, and plain aggregates tell whether a
-    column starts with dates, without ranking its values.
+    ``order`` gives the order of the rows, ``values`` their ``value_counts`` if at hand.  Each distinct value is parsed once;
+    only columns with dates and other values need the order.
     """
-    kinds = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("value")) for c in columns]))
-    long = rows.select(order.alias("_order"), kinds.alias("kv")).select("_order", "kv.*").where(is_value(F.col("value")))
-    distinct = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"), F.min("_order").alias("_order")).withColumn("_date", is_date(F.col("value")))
-    firsts = distinct.groupBy("column").agg(F.sum("_n").alias("_values"), F.sum(F.when(~F.col("_date"), F.col("_n")).otherwise(0)).alias("_bad"),
-                                            F.min(F.when(~F.col("_date"), F.col("_order"))).alias("_first"))
-    mixed = firsts.where("_bad > 0 and _bad < _values").select("column", "_first")
-    led = long.join(F.broadcast(mixed), "column").groupBy("column").agg(F.count_if(F.col("_order") < F.col("_first")).alias("_led"))
-    return firsts.drop("_first").join(led, "column", "left").fillna(0, ["_led"])
+    schema = "column string, _values long, _bad long"
+    if not columns:
+        return rows.sparkSession.createDataFrame([], schema + ", _led long")
+    known = (value_counts(rows, columns) if values is None else values).where(is_value(F.col("value"))).withColumn("_date", is_date(F.col("value")))
+    found = known.groupBy("column").agg(F.sum("n").alias("_values"), F.sum(F.when(~F.col("_date"), F.col("n")).otherwise(0)).alias("_bad")).collect()
+    evidence = rows.sparkSession.createDataFrame(found, schema)
+    mixed = [r["column"] for r in found if 0 < r["_bad"] < r["_values"]]
+    if not mixed:
+        return evidence.withColumn("_led", F.lit(0).cast("long"))
+    placed = _cells(rows, mixed, order.alias("_order")).where(is_value(F.col("value")))
+    firsts = placed.where(~is_date(F.col("value"))).groupBy("column").agg(F.min("_order").alias("_first"))
+    led = placed.join(F.broadcast(firsts), "column").groupBy("column").agg(F.count_if(F.col("_order") < F.col("_first")).alias("_led"))
+    return evidence.join(led, "column", "left").fillna(0, ["_led"])
 
 
 def semantic_type(numeric: Column, temporal: Column, rows: Column, distinct: Column) -> Column:

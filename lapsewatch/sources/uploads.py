@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import parse_date
 from lapsewatch.session import write_table
-from lapsewatch.sources.profile import date_evidence, semantic_type
+from lapsewatch.sources.profile import date_evidence, semantic_type, value_counts
 
 #: Fields that mean "no value"; an empty field does as well.
 NULL_FIELDS = ("", "NA", "N/A", "null")
@@ -37,8 +37,8 @@ def is_moment(text: Column) -> Column:
 
 def profile_extract(rows: DataFrame, source: str) -> DataFrame:
     """``source, column, n_rows, null_count, n_distinct, semantic`` for each column of ``read_extract``."""
-    long = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("value")) for c in rows.columns])).alias("kv")).select("kv.*")
-    values = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    # all but the order of a few columns follows from the distinct values
+    values = write_table(value_counts(rows, rows.columns), rows.sparkSession, f"upload_values/{source}")
     counts = values.groupBy("column").agg(
         F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"), F.count("value").alias("as_written"),
         F.bool_and(F.col("value").rlike(NUMBER)).alias("numeric"))
@@ -47,7 +47,7 @@ def profile_extract(rows: DataFrame, source: str) -> DataFrame:
     # parts are numbered in their order, and one task reads all of a part
     order = F.struct(F.col("_file"), F.col("_row"))
     placed = rows.withColumn("_file", F.input_file_name()).withColumn("_row", F.monotonically_increasing_id())
-    evidence = date_evidence(placed, rows.columns, order, lambda c: c.isNotNull(), is_moment)
+    evidence = date_evidence(placed, rows.columns, order, lambda c: c.isNotNull(), is_moment, values)
     x = counts.join(different, "column", "left").join(evidence, "column", "left").withColumn(
         "n_distinct", F.coalesce("_numbers", "as_written"))
     kind = semantic_type(F.coalesce("numeric", F.lit(False)), F.lit(False), F.col("n_rows"), F.col("n_distinct"))

@@ -28,6 +28,14 @@ def test_profile_and_types_of_an_extract(spark, extract):
     }
 
 
+def test_an_extract_is_profiled_from_its_distinct_values(spark, extract):
+    rows = uploads.read_extract(spark, extract)
+    profile = uploads.profile_extract(rows, "sales")
+    assert any("/upload_values/" in f for f in profile.inputFiles())
+    # rows are never sorted by their values to find the first that is no date
+    assert "SortAggregate(key=[column" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_typed_table_keeps_texts_and_times(spark, extract):
     rows = uploads.read_extract(spark, extract)
     typed = uploads.typed_extract(rows, {"id": "numeric", "day": "datetime", "moment": "datetime", "free text": "categorical"})
