@@ -55,3 +55,8 @@ def test_dealers_are_spread_evenly_over_scoring_tasks(spark):
 def test_features_are_computed_from_dates_parsed_once(spark, sf0001):
     rows, _, _ = observation_setup(spark, sf0001)
     assert all("/dated_lines/" in f for f in rows.inputFiles())
+
+
+def test_features_start_from_lines_summed_per_day_once(spark, planted):
+    files = invoice_matrix(planted).inputFiles()
+    assert any("/dealer_days/" in f for f in files)
