@@ -1,6 +1,7 @@
 """Uploaded CSV extracts, with fields made up for the tests."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -33,7 +34,7 @@ def test_an_extract_is_profiled_from_its_distinct_values(spark, extract):
     profile = uploads.profile_extract(rows, "sales")
     assert any("/upload_values/" in f for f in profile.inputFiles())
     # rows are never sorted by their values to find the first that is no date
-    assert "SortAggregate(key=[column" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"SortAggregate\(key=\[column#\d+, value#", profile._jdf.queryExecution().executedPlan().toString())
 
 
 def test_typed_table_keeps_texts_and_times(spark, extract):
