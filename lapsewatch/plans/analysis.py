@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import parse_date
 from lapsewatch.operators.auc import exact_auc, safe_auc
 from lapsewatch.operators.behaviour import invoice_rows
-from lapsewatch.operators.fields import (dealer_means, diversity_shift, gap_profile, numeric_dealer_profile,
+from lapsewatch.operators.fields import (diversity_shift, gap_profile, numeric_dealer_profile,
                                          numeric_distribution, seasonality, top_values)
 from lapsewatch.operators.invoices import invoice_events
 from lapsewatch.operators.labels import last_event_labels
@@ -55,9 +55,10 @@ def field_signature(spark: SparkSession, data_dir: str, window_days: int = 90) -
     """
     kinds = plan_fields(spark, data_dir)
     inv = load(spark, data_dir, "invoice_lines")
-    # shared by the signature and the per-dealer features, which are written separately
-    rows = invoice_rows(spark, data_dir).cache()
-    labels = last_event_labels(invoice_events(spark, data_dir), (window_days,)).select(
+    rows = invoice_rows(spark, data_dir)
+    # dates alone are read many times; keeping whole lines would cost more than parsing their dates again
+    days = write_table(rows.select("dealer_id", "d"), spark, "field_days").where(F.col("d").isNotNull())
+    labels = last_event_labels(days, (window_days,)).select(
         "dealer_id", F.col("churn_label").alias("label")).cache()
     num = kinds["numeric"]
 
@@ -66,7 +67,7 @@ def field_signature(spark: SparkSession, data_dir: str, window_days: int = 90) -
             return [], []
         dist = numeric_distribution(inv, num)
         prof = numeric_dealer_profile(rows, num).cache()
-        means = dealer_means(rows, num)
+        means = prof.select("dealer_id", "field", F.col("mean").alias("value"))
         auc = safe_auc(exact_auc(means.where(F.col("value").isNotNull()).join(labels, "dealer_id"), "field"), 20, 0.5)
         agg = prof.groupBy("field").agg(F.avg("mean").alias("mean_of_means"), F.stddev_samp("mean").alias("std_of_means"),
                                         F.signum(F.avg("trend")).alias("trend_direction")).join(auc.select("field", "auc"), "field", "left")
@@ -100,7 +101,8 @@ def field_signature(spark: SparkSession, data_dir: str, window_days: int = 90) -
         dated = None
         for c in dt:
             d = F.to_date(c) if c in temporal else parse_date(c)
-            part = inv.where(F.col("dealer_id").isNotNull()).select("dealer_id", d.alias("d"), F.lit(c).alias("field")).where(F.col("d").isNotNull())
+            part = days if c == "invoice_date" else inv.where(F.col("dealer_id").isNotNull()).select("dealer_id", d.alias("d")).where(F.col("d").isNotNull())
+            part = part.withColumn("field", F.lit(c))
             dated = part if dated is None else dated.unionByName(part)
         seas = seasonality(dated.select("field", "d")).groupBy("field").agg(F.max(F.col("seasonal").cast("int")).alias("seasonal"),
                                                                          F.max("index").alias("max_month_index"))

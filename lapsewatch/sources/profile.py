@@ -231,6 +231,13 @@ def analysis_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTER_SOURCES = ["invoice_lines", "field_visits", "claims", "loyalty_ledger", "service_tickets"]
 
 
+def first_rows(cells: DataFrame) -> DataFrame:
+    """``column, value, _first``: the file and row where each value comes first."""
+    # the least row of each file is a plain number, which needs no sort of all cells as the least pair would
+    per_file = cells.groupBy("column", "value", "_file").agg(F.min("_row").alias("_row"))
+    return per_file.groupBy("column", "value").agg(F.min(F.struct("_file", "_row")).alias("_first"))
+
+
 def counter_profile(df: DataFrame, source: str) -> DataFrame:
     """Per integer column: distinct values in first-occurrence order and the share of increasing steps."""
     ints = [f.name for f in df.schema.fields if _is_integer(f.dataType)]
@@ -239,11 +246,10 @@ def counter_profile(df: DataFrame, source: str) -> DataFrame:
         F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("value")) for c in ints])).alias("kv")
     ).select("_file", "_row", "kv.column", "kv.value").where(F.col("value").isNotNull())
     nonnull = long.groupBy("column").agg(F.count(F.lit(1)).alias("_nn"))
-    firsts = long.groupBy("column", "value").agg(F.min(F.struct("_file", "_row")).alias("_first"))
-    ranked = exact_rank(firsts, [F.col("_first")], ["column"], "_r")
+    ranked = exact_rank(first_rows(long), [F.col("_first")], ["column"], "_r")
     nxt = ranked.select("column", (F.col("_r") - 1).alias("_r"), F.col("value").alias("_next"))
     steps = ranked.join(nxt, ["column", "_r"]).groupBy("column").agg(F.avg((F.col("_next") > F.col("value")).cast("double")).alias("positive_share"))
-    counts = firsts.groupBy("column").agg(F.count(F.lit(1)).alias("n_values"))
+    counts = ranked.groupBy("column").agg(F.count(F.lit(1)).alias("n_values"))
     x = counts.join(nonnull, "column").join(steps, "column", "left")
     is_counter = (F.col("_nn") >= 10) & (F.col("n_values") >= 10) & F.coalesce(F.col("positive_share") > 0.9, F.lit(False))
     return x.select(F.lit(source).alias("source"), "column", F.col("n_values").cast("long"),
