@@ -168,10 +168,10 @@ def field_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     The window is derived from the data first, and the field AUCs are computed
     with labels for that window.
     """
-    window = derive_window(ev.daily(invoice_events(spark, data_dir)))
-    chosen = window.first()["window_days"]
-    sig, _ = field_signature(spark, data_dir, chosen)
-    return findings(sig, window)
+    # both are read several times below
+    window = write_table(derive_window(ev.daily(invoice_events(spark, data_dir))), spark, "field_window")
+    sig, _ = field_signature(spark, data_dir, window.first()["window_days"])
+    return findings(write_table(sig, spark, "field_signature"), window)
 
 
 def feature_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
