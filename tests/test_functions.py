@@ -19,6 +19,14 @@ def test_parse_date_without_month_first(spark):
     assert [r[0] for r in got] == [None, dt.date(2024, 6, 5)]
 
 
+def test_usual_dates_are_read_without_patterns(spark):
+    assert "DATE" in str(parse_date("s")).split("try_to_timestamp")[0]
+    rows = [("31/12/2024",), ("12/31/2024",), ("1/2/2024",), ("00/01/2024",), ("31-Nov-24",), ("30-nov-24",), ("01-Xyz-24",), ("01-anf-24",), ("2024-01-01\n",),
+            ("2024-1-1",), ("1/2/24",), ("2024-13-01",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "s STRING").select(parse_date("s")).collect()]
+    assert got == [dt.date(2024, 12, 31), dt.date(2024, 12, 31), dt.date(2024, 2, 1), None, None, dt.date(2024, 11, 30), None, None, None, None, None, None]
+
+
 def test_parse_number(spark):
     rows = [("123",), ("1,234,567",), (" -12.5 ",), ("7466.14",), ("Yes",), ("1 hr",), ("NA",), (None,), ("12,34",), ("+3",), (".5",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s STRING").select(parse_number("s")).collect()]
