@@ -1,10 +1,12 @@
-"""How often the jobs go through the lines.  All rows are made up for the tests."""
+"""How often the jobs go through the lines, and which fits run side by side.  All rows are made up for the tests."""
 
 import datetime as dt
 import re
+import threading
 
 from lapsewatch.operators.fields import diversity_shift
 from lapsewatch.operators.quantiles import exact_quantiles
+from lapsewatch.plans import experiments
 from lapsewatch.sources.profile import first_rows
 
 
@@ -36,3 +38,17 @@ def test_first_rows_are_found_without_sorting_all_cells(spark):
     first = first_rows(cells)
     assert re.search(r"HashAggregate\(keys=\[column#\d+, value#\d+L, _file#\d+\]", plan_of(first))
     assert {(r["value"], *r["_first"]) for r in first.collect()} == {(7, "a", 3), (8, "b", 1)}
+
+
+def test_suspects_are_ablated_at_the_same_time(spark, monkeypatch):
+    together = threading.Barrier(3, timeout=30)
+
+    def fit(data, features, seed, split):
+        together.wait()
+        return None, features, None
+
+    monkeypatch.setattr(experiments, "quick_fit", fit)
+    monkeypatch.setattr(experiments, "metrics", lambda features: {"auc": 0.9 if "x" in features else 0.6})
+    data = spark.createDataFrame([(i, i % 2, float(i), float(i % 3)) for i in range(20)], "dealer_id LONG, churn_label INT, x DOUBLE, y DOUBLE")
+    decisions = {name: decision for name, *_, decision in experiments.ablation(data, ["x", "y"], ["x", "y"])}
+    assert decisions == {"x": "removed_leak", "y": "removed_redundant"}
