@@ -19,15 +19,16 @@ from lapsewatch.operators.secondary import first_records
 from lapsewatch.plans.matrix import invoice_matrix, labelled_matrix
 from lapsewatch.plans.scoring import risk_tier
 from lapsewatch.plans.training import fit_models, score_matrix, trained_on
-from lapsewatch.session import output_root, write_table
+from lapsewatch.session import output_root, run_concurrently, write_table
 from lapsewatch.sources.tables import load
 
 
 def scored_as_of(events: DataFrame, day: dt.date, name: str) -> DataFrame:
     """Churn probability of every dealer with a row up to ``day``, by a model that knows no later row."""
     known = events.where(F.col("d") <= F.lit(day))
-    ts = trained_on(known, name)
-    return write_table(score_matrix(invoice_matrix(known), ts.models[ts.champion], ts.features), events.sparkSession, f"scores/{name}")
+    # the features to score do not wait for the model, whose fit leaves much of a cluster idle
+    ts, matrix = run_concurrently(lambda: trained_on(known, name), lambda: write_table(invoice_matrix(known), events.sparkSession, f"scored_matrix/{name}"))
+    return write_table(score_matrix(matrix, ts.models[ts.champion], ts.features), events.sparkSession, f"scores/{name}")
 
 
 def latest_day(events: DataFrame) -> dt.date:

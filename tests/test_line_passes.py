@@ -6,7 +6,7 @@ import threading
 
 from lapsewatch.operators.fields import diversity_shift
 from lapsewatch.operators.quantiles import exact_quantiles
-from lapsewatch.plans import experiments
+from lapsewatch.plans import experiments, hindsight
 from lapsewatch.sources.profile import first_rows
 
 
@@ -52,3 +52,16 @@ def test_suspects_are_ablated_at_the_same_time(spark, monkeypatch):
     data = spark.createDataFrame([(i, i % 2, float(i), float(i % 3)) for i in range(20)], "dealer_id LONG, churn_label INT, x DOUBLE, y DOUBLE")
     decisions = {name: decision for name, *_, decision in experiments.ablation(data, ["x", "y"], ["x", "y"])}
     assert decisions == {"x": "removed_leak", "y": "removed_redundant"}
+
+
+def test_features_to_score_do_not_wait_for_the_model(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=30)
+
+    class Fitted:
+        models, champion, features = {"m": None}, "m", []
+
+    monkeypatch.setattr(hindsight, "trained_on", lambda *_: together.wait() >= 0 and Fitted)
+    monkeypatch.setattr(hindsight, "invoice_matrix", lambda rows: together.wait() >= 0 and rows.select("dealer_id").distinct())
+    monkeypatch.setattr(hindsight, "score_matrix", lambda matrix, *_: matrix)
+    lines = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 3, 1))], "dealer_id LONG, d DATE")
+    assert [r[0] for r in hindsight.scored_as_of(lines, dt.date(2024, 2, 1), "test").collect()] == [1]
