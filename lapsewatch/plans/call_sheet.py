@@ -13,7 +13,7 @@ from lapsewatch.operators.secondary import first_records
 from lapsewatch.operators.signals import in_periods
 from lapsewatch.plans.reports import current_scores, yearly_revenue
 from lapsewatch.plans.training import trained
-from lapsewatch.session import new_table_path, write_table
+from lapsewatch.session import new_table_path, run_concurrently, write_table
 from lapsewatch.sources.tables import load
 
 COLUMNS = ("territory", "rank", "dealer_id", "dealer_name", "sales_rep_id", "last_order", "churn_probability", "revenue_at_risk", "reasons")
@@ -63,12 +63,13 @@ def territory_call_sheet(spark: SparkSession, data_dir: str, least_auc: float =
     A model that ranked its hold-out dealers too badly gives no sheet: the result is empty, no CSV is written, and a
     warning and the table ``call_sheet_refusals`` say why.
     """
+    # revenue, last orders and reasons all start from each dealer's products per day
+    daily = purchases(spark, data_dir, "sku_id", "net_amount").groupBy("dealer_id", "d", "sku_id").agg(F.sum("net_amount").alias("net_amount"))
+    scores, lines = run_concurrently(lambda: current_scores(spark, data_dir), lambda: write_table(daily, spark, "daily_products"))
     ts = trained(spark, data_dir)
     result = ts.results[ts.champion]
-    # revenue, last orders and reasons all start from each dealer's products per day
-    lines = write_table(purchases(spark, data_dir, "sku_id", "net_amount").groupBy("dealer_id", "d", "sku_id").agg(F.sum("net_amount").alias("net_amount")), spark, "daily_products")
     revenue = yearly_revenue(lines).join(lines.groupBy("dealer_id").agg(F.max("d").alias("last_order")), "dealer_id")
-    chosen = most_worth_a_call(current_scores(spark, data_dir), revenue, first_records(load(spark, data_dir, "dealers")))
+    chosen = most_worth_a_call(scores, revenue, first_records(load(spark, data_dir, "dealers")))
     if result["auc"] < least_auc or result["f1"] < least_f1:
         why = f"no call sheet: the model's hold-out auc is {result['auc']:.3f} (needed: {least_auc}), its f1 {result['f1']:.3f} (needed: {least_f1})"
         warnings.warn(why)
