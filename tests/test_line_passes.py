@@ -4,9 +4,10 @@ import datetime as dt
 import re
 import threading
 
+from lapsewatch.operators.behaviour import compute_basket, compute_timing
 from lapsewatch.operators.fields import diversity_shift
 from lapsewatch.operators.quantiles import exact_quantiles
-from lapsewatch.plans import experiments, hindsight
+from lapsewatch.plans import experiments, hindsight, matrix
 from lapsewatch.sources.profile import first_rows
 
 
@@ -65,3 +66,17 @@ def test_features_to_score_do_not_wait_for_the_model(spark, monkeypatch):
     monkeypatch.setattr(hindsight, "score_matrix", lambda matrix, *_: matrix)
     lines = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 3, 1))], "dealer_id LONG, d DATE")
     assert [r[0] for r in hindsight.scored_as_of(lines, dt.date(2024, 2, 1), "test").collect()] == [1]
+
+
+def test_lines_are_grouped_by_product_once(spark, monkeypatch):
+    days = [dt.date(2024, 1, 1 + i) for i in range(20)]
+    rows = [(1, d, 5.0, 2, "S1" if i < 10 else "S2", "Paint", "rep", "Pune") for i, d in enumerate(days)] + [
+        (2, days[0], 1.0, 1, "S1", "Paint", "rep", "Pune"), (2, days[19], 1.0, None, None, None, "app", None), (3, days[3], None, 1, None, "Paint", None, "Pune")]
+    lines = spark.createDataFrame(rows, "dealer_id LONG, d DATE, net_amount DOUBLE, quantity LONG, sku_id STRING, category STRING, order_source STRING, city STRING")
+    apart = compute_basket(lines).join(compute_timing(lines), "dealer_id")
+    grouped = []
+    monkeypatch.setattr(matrix, "write_table", lambda df, _, name: grouped.append(name) or df.localCheckpoint())
+    together = matrix.invoice_matrix(lines)
+    # of the lines themselves, only the small fields are left to group
+    assert grouped == ["dealer_days", "dealer_products"] and not re.search(r"keys=\[[^\]]*sku_id#", plan_of(together))
+    assert sorted(together.select(apart.columns).collect()) == sorted(apart.collect())
