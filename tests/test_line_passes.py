@@ -7,7 +7,7 @@ import threading
 from lapsewatch.operators.behaviour import compute_basket, compute_timing
 from lapsewatch.operators.fields import diversity_shift
 from lapsewatch.operators.quantiles import exact_quantiles
-from lapsewatch.plans import experiments, hindsight, matrix
+from lapsewatch.plans import experiments, hindsight, matrix, training
 from lapsewatch.sources.profile import first_rows
 
 
@@ -80,3 +80,15 @@ def test_lines_are_grouped_by_product_once(spark, monkeypatch):
     # of the lines themselves, only the small fields are left to group
     assert grouped == ["dealer_days", "dealer_products"] and not re.search(r"keys=\[[^\]]*sku_id#", plan_of(together))
     assert sorted(together.select(apart.columns).collect()) == sorted(apart.collect())
+
+
+def test_past_labels_come_from_the_sums_per_day(spark, monkeypatch):
+    labelled, labels = [], matrix.prediction_labels
+    monkeypatch.setattr(matrix, "prediction_labels", lambda rows, days: labelled.append(rows.columns) or labels(rows, days))
+    monkeypatch.setattr(training, "fit_models", lambda data, _: data)
+    rows = [(1, dt.date(2024, 1, 1)), (1, dt.date(2024, 1, 1)), (1, dt.date(2024, 6, 1)), (2, dt.date(2024, 2, 1)), (3, dt.date(2024, 5, 1))]
+    lines = spark.createDataFrame([(*r, 5.0, 1, "S1", "Paint", "rep", "Pune") for r in rows],
+                                  "dealer_id LONG, d DATE, net_amount DOUBLE, quantity LONG, sku_id STRING, category STRING, order_source STRING, city STRING")
+    data = training.trained_on(lines, "test").collect()
+    assert "gap" in labelled[0]
+    assert {(r["dealer_id"], r["churn_label"], r["monetary_total"]) for r in data} == {(1, 0, 10.0), (2, 1, 5.0)}
