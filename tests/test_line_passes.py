@@ -92,3 +92,18 @@ def test_past_labels_come_from_the_sums_per_day(spark, monkeypatch):
     data = training.trained_on(lines, "test").collect()
     assert "gap" in labelled[0]
     assert {(r["dealer_id"], r["churn_label"], r["monetary_total"]) for r in data} == {(1, 0, 10.0), (2, 1, 5.0)}
+
+
+def test_suspects_are_ablated_while_the_models_are_fitted(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=30)
+
+    class Fitted:
+        models, champion, features = {"m": None}, "m", ["x", "y"]
+        results = {"m": dict.fromkeys(("auc", "precision", "recall", "f1", "composite"), 0.8)}
+
+    data = spark.createDataFrame([(i, float(i), float(i % 3), int(i >= 20)) for i in range(40)], "dealer_id LONG, x DOUBLE, y DOUBLE, churn_label INT")
+    monkeypatch.setattr(experiments, "labelled_matrix", lambda *_: (data, ["x", "y"]))
+    monkeypatch.setattr(experiments, "importances", lambda *_: [("x", 1.0)])
+    monkeypatch.setattr(experiments, "fit_models", lambda *_: together.wait() >= 0 and Fitted)
+    monkeypatch.setattr(experiments, "ablation", lambda data, used, names: together.wait() >= 0 and [(f, 0.9, 0.6, 0.3, "removed_leak") for f in names])
+    assert [h["suspects"] for h in experiments.run_search(spark, "made-up", max_rounds=1)] == [["x"]]
