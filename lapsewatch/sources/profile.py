csv_upload_profile: read each extract twice instead of five times

Symptom: csv_upload_profile read an extract for its distinct values, twice more to see whether a column begins with dates, again to find times of day, and once more for the typed table.
Evidence: On 1.6 million invoice lines and the five smaller sources, 37.6 million rows were read in all, with 59 exchanges and 6 sort-merge joins.
Fix: Times of day, numbers and counts now come from one look at the distinct values; numbers are no longer tried as dates; the first rows of the first part show whether a column begins with dates, and only columns that they leave open are searched in full.
Effect: at 1 GB of input CPU 2275 -> 2141 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 29.00 -> 12.83 GB, longest task 42 -> 62 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10895 -> 8208 s, shuffle 6.71 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 170.24 -> 74.27 GB, longest task 80 -> 84 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2388 -> 2024 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 28.98 -> 12.81 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -168,25 +168,40 @@ def value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
     return _cells(rows, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def date_evidence(rows: DataFrame, columns: list[str], order: Column, is_value, is_date, values: DataFrame | None = None) -> DataFrame:
+def date_evidence(rows: DataFrame, columns: list[str], order: Column, is_value, is_date, values: DataFrame | None = None,
+                  beginning: DataFrame | None = None) -> DataFrame:
     """Per text column: ``_values`` that count, ``_bad`` ones that are no date, and ``_led`` values before the first of these.
 
     ``order`` gives the order of the rows, ``values`` their ``value_counts`` if at hand.  Each distinct value is parsed once;
-    only columns with dates and other values need the order.
+    only columns with dates and other values need the order.  ``beginning`` are the first rows in their order, if at hand:
+    they settle most of these columns.  With it, ``_led`` may end at any number from ``FIRST_VALUES`` on.
     """
-    schema = "column string, _values long, _bad long"
+    schema = "column string, _values long, _bad long, _led long"
     if not columns:
-        return rows.sparkSession.createDataFrame([], schema + ", _led long")
+        return rows.sparkSession.createDataFrame([], schema)
     known = (value_counts(rows, columns) if values is None else values).where(is_value(F.col("value"))).withColumn("_date", is_date(F.col("value")))
     found = known.groupBy("column").agg(F.sum("n").alias("_values"), F.sum(F.when(~F.col("_date"), F.col("n")).otherwise(0)).alias("_bad")).collect()
-    evidence = rows.sparkSession.createDataFrame(found, schema)
     mixed = [r["column"] for r in found if 0 < r["_bad"] < r["_values"]]
-    if not mixed:
-        return evidence.withColumn("_led", F.lit(0).cast("long"))
-    placed = _cells(rows, mixed, order.alias("_order")).where(is_value(F.col("value")))
+    settled = _leading_dates(beginning, mixed, is_value, is_date) if mixed and beginning is not None else {}
+    evidence = rows.sparkSession.createDataFrame([(*r, settled.get(r["column"], 0)) for r in found], schema)
+    open_columns = [c for c in mixed if c not in settled]
+    if not open_columns:
+        return evidence
+    placed = _cells(rows, open_columns, order.alias("_order")).where(is_value(F.col("value")))
     firsts = placed.where(~is_date(F.col("value"))).groupBy("column").agg(F.min("_order").alias("_first"))
-    led = placed.join(F.broadcast(firsts), "column").groupBy("column").agg(F.count_if(F.col("_order") < F.col("_first")).alias("_led"))
-    return evidence.join(led, "column", "left").fillna(0, ["_led"])
+    led = placed.join(F.broadcast(firsts), "column").groupBy("column").agg(F.count_if(F.col("_order") < F.col("_first")).alias("_counted"))
+    return evidence.join(led, "column", "left").withColumn("_led", F.coalesce("_counted", "_led")).drop("_counted")
+
+
+def _leading_dates(beginning: DataFrame, columns: list[str], is_value, is_date) -> dict[str, int]:
+    """Dates before the first other value, for the columns that show it, or ``FIRST_VALUES`` dates, in these few rows."""
+    rows = beginning.select(*[F.when(is_value(F.col(f"`{c}`")), is_date(F.col(f"`{c}`"))) for c in columns]).collect()
+    settled = {}
+    for i, c in enumerate(columns):
+        dates = [r[i] for r in rows if r[i] is not None]
+        if False in dates or len(dates) >= FIRST_VALUES:
+            settled[c] = dates.index(False) if False in dates else len(dates)
+    return settled
 
 
 def semantic_type(numeric: Column, temporal: Column, rows: Column, distinct: Column) -> Column:

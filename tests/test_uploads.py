@@ -37,6 +37,32 @@ def test_an_extract_is_profiled_from_its_distinct_values(spark, extract):
     assert not re.search(r"SortAggregate\(key=\[column#\d+, value#", profile._jdf.queryExecution().executedPlan().toString())
 
 
+def test_an_extract_is_read_for_its_values_and_its_typed_table_only(spark, extract):
+    rows = uploads.read_extract(spark, extract)
+    values = uploads.extract_values(rows, "sales")
+    facts = uploads.column_facts(values)
+    # the first rows show that "promised" begins with dates, so the profile needs no other look at the extract
+    assert "Scan csv" not in uploads.profile_extract(rows, "sales", values, facts)._jdf.queryExecution().toString()
+    assert {r["column"] for r in facts if r["timed"]} == {"moment"}
+
+
+@pytest.mark.parametrize("dates,kind", [(19, "categorical"), (20, "text")])
+def test_first_values_may_come_late_and_in_any_part(spark, tmp_path, dates, kind):
+    # the second part is larger and read first; its one text comes after all dates of the first part
+    parts = [[None] * 2100 + ["2024-01-05"] * dates, ["soon"] + [None] * 4000]
+    folder = tmp_path / "late.csv"
+    folder.mkdir()
+    for i, part in enumerate(parts):
+        (folder / f"part-{i}.csv").write_text("id,due\n" + "".join(f"{j},{v or ''}\n" for j, v in enumerate(part)))
+    got = {r["column"]: r["semantic"] for r in uploads.profile_extract(uploads.read_extract(spark, str(folder)), "late").collect()}
+    assert got == {"id": "numeric", "due": kind}
+
+
+def test_an_extract_without_rows(spark, tmp_path):
+    (tmp_path / "none.csv").write_text("id,due\n")
+    assert uploads.profile_uploads(spark, {"none": str(tmp_path / "none.csv")}).count() == 0
+
+
 def test_typed_table_keeps_texts_and_times(spark, extract):
     rows = uploads.read_extract(spark, extract)
     typed = uploads.typed_extract(rows, {"id": "numeric", "day": "datetime", "moment": "datetime", "free text": "categorical"})
