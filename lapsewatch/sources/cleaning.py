invoice_clean_quarantine: search for copies once, with fewer columns

Symptom: invoice_clean_quarantine shuffled all 23 columns of every invoice line twice, once for the clean table and once for the quarantine.
Evidence: On 1.6 million lines (0.06 GB), 694 MB were shuffled in two equal exchanges of 347 MB.
Fix: Dates are checked first, and usable lines leave behind what only quarantined lines keep; the lines without copies are then written once, and both tables come from them.
Effect: at 1 GB of input CPU 818 -> 550 s, shuffle 7.07 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.96 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 3811 -> 2054 s, shuffle 42.14 -> 9.61 GB, spill 25.81 -> 0.00 GB, read 10.41 -> 12.23 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 1040 -> 738 MB; with hot keys, at 1 GB of input CPU 814 -> 533 s, shuffle 7.06 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.95 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -15,31 +15,41 @@ CLEAN_INVOICE_COLUMNS = ["invoice_id", "line_no", "dealer_id", "invoice_day", "s
                          "order_source", "city", "loaded_at"]
 
 
-def dedup_lines(inv: DataFrame) -> DataFrame:
-    """One row per (invoice_id, line_no): the earliest-loaded copy (copies are identical)."""
-    cols = [c for c in inv.columns if c not in ("invoice_id", "line_no")]
+def checked_lines(inv: DataFrame) -> DataFrame:
+    """Lines with ``invoice_day``, ``quarantine_reason`` (no_dealer, bad_date or null) and a ``row_hash`` of all they hold.
+
+    What only quarantined lines keep is null in usable ones, so the search for copies does not move it.
+    """
+    row_hash = F.xxhash64(*[c for c in inv.columns if c not in ("invoice_id", "line_no")])
+    reason = F.when(F.col("dealer_id").isNull(), "no_dealer").when(F.col("invoice_day").isNull(), "bad_date")
+    x = inv.withColumns({"row_hash": row_hash, "invoice_day": parse_date("invoice_date")}).withColumn("quarantine_reason", reason)
+    return x.withColumns({c: F.when(F.col("quarantine_reason").isNotNull(), F.col(c)) for c in inv.columns if c not in CLEAN_INVOICE_COLUMNS})
+
+
+def dedup_lines(lines: DataFrame) -> DataFrame:
+    """One row per (invoice_id, line_no) of ``checked_lines``: the earliest-loaded copy (copies are identical)."""
     # earliest load wins; a hash of the whole row breaks ties, so reruns pick the same copy
-    order = F.struct("loaded_at", F.xxhash64(*cols).alias("_h"))
-    return (inv.groupBy("invoice_id", "line_no")
-               .agg(F.min_by(F.struct(*cols), order).alias("r"))
-               .select("invoice_id", "line_no", "r.*"))
+    order = ["loaded_at", "row_hash"]
+    others = [c for c in lines.columns if c not in ("invoice_id", "line_no", *order)]
+    return (lines.groupBy("invoice_id", "line_no")
+                 .agg(F.min(F.struct(*order, *others)).alias("r"))
+                 .select("invoice_id", "line_no", "r.*").select(*lines.columns).drop("row_hash"))
 
 
 def split_usable(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): usable lines typed; the rest with reason no_dealer or bad_date."""
-    x = lines.withColumn("invoice_day", parse_date("invoice_date"))
-    reason = F.when(F.col("dealer_id").isNull(), "no_dealer").when(F.col("invoice_day").isNull(), "bad_date")
-    x = x.withColumn("quarantine_reason", reason)
-    clean = (x.where(F.col("quarantine_reason").isNull())
-              .withColumn("category", clean_label("category")).withColumn("order_source", clean_label("order_source"))
-              .select(*CLEAN_INVOICE_COLUMNS))
-    quarantine = x.where(F.col("quarantine_reason").isNotNull()).drop("invoice_day")
+    """(clean, quarantine) of ``checked_lines``: usable lines typed; the rest with its reason."""
+    clean = (lines.where(F.col("quarantine_reason").isNull())
+                  .withColumn("category", clean_label("category")).withColumn("order_source", clean_label("order_source"))
+                  .select(*CLEAN_INVOICE_COLUMNS))
+    quarantine = lines.where(F.col("quarantine_reason").isNotNull()).drop("invoice_day")
     return clean, quarantine
 
 
 def invoice_clean_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop re-exported copies, quarantine lines without dealer or date, write the clean typed table."""
-    clean, quarantine = split_usable(dedup_lines(load(spark, data_dir, "invoice_lines")))
+    # written once: both tables come from it, and each would search for copies again
+    lines = write_table(dedup_lines(checked_lines(load(spark, data_dir, "invoice_lines"))), spark, "invoice_lines_once")
+    clean, quarantine = split_usable(lines)
     write_table(quarantine, spark, "invoice_quarantine")
     return write_table(clean, spark, "invoice_clean")
 

@@ -1,6 +1,9 @@
 import math
 
+from pyspark.sql import functions as F
+
 from lapsewatch.functions.text import safe_float
+from lapsewatch.sources import cleaning
 from lapsewatch.sources.overlap import enriched_lines, join_step, join_steps, join_summary
 from lapsewatch.sources.tables import load
 
@@ -61,3 +64,30 @@ def test_lines_of_a_large_dealer_are_not_sorted_for_the_join(spark):
         assert joined.count() == 2 * 1800 + 200
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_copies_of_lines_are_found_without_the_texts_of_usable_ones(spark):
+    # made-up lines: the first copy of A is unusable, that of B usable; C has no number and no dealer
+    lines = spark.createDataFrame([
+        ("A", 1, "soon", 7, "note a", 1), ("A", 1, "2024-01-05", 7, "note b", 2), ("B", 1, "5/1/2024", 7, "note c", 1), ("B", 1, "-", 7, "note d", 2),
+        ("C", None, "2024-01-05", None, "note e", 1), ("C", None, "2024-01-05", None, "note e", 1)],
+        "invoice_id string, line_no int, invoice_date string, dealer_id long, free_text_note string, loaded_at long")
+    rest = [c for c in cleaning.CLEAN_INVOICE_COLUMNS if c not in (*lines.columns, "invoice_day")]
+    lines = lines.select("*", *[F.lit(" NA ").alias(c) for c in rest])
+    checked = cleaning.checked_lines(lines)
+    assert {(r.invoice_id, r.free_text_note) for r in checked.where("quarantine_reason is null").collect()} == {("A", None), ("B", None)}
+    clean, quarantine = cleaning.split_usable(cleaning.dedup_lines(checked))
+    assert [(r.invoice_id, str(r.invoice_day), r.category) for r in clean.collect()] == [("B", "2024-01-05", None)]
+    assert quarantine.columns == [*lines.columns, "quarantine_reason"]
+    assert sorted((r.invoice_id, r.invoice_date, r.free_text_note, r.quarantine_reason) for r in quarantine.collect()) == [
+        ("A", "soon", "note a", "bad_date"), ("C", "2024-01-05", "note e", "no_dealer")]
+
+
+def test_clean_and_quarantined_lines_come_from_one_search_for_copies(spark, sf0001, monkeypatch):
+    written = {}
+    write = cleaning.write_table
+    monkeypatch.setattr(cleaning, "write_table", lambda df, spark, name: written.setdefault(name, (df, write(df, spark, name)))[1])
+    cleaning.invoice_clean_quarantine(spark, sf0001)
+    assert all("Exchange" not in written[t][0]._jdf.queryExecution().executedPlan().toString() for t in ("invoice_clean", "invoice_quarantine"))
+    lines = load(spark, sf0001, "invoice_lines").select("invoice_id", "line_no").distinct().count()
+    assert written["invoice_clean"][1].count() + written["invoice_quarantine"][1].count() == lines
