scheme_purchase_uplift: sum months, schemes and dealers in one pass

Symptom: scheme_purchase_uplift read the invoice lines and removed their copies once for the months with a scheme and again for all months, then joined the two.
Evidence: On 1.6 million lines (0.06 GB), 3.2 million rows were read and 193 MB written to 13 exchanges, of which 245 MB were read.
Fix: The sums per dealer, month and scheme are made once; a month's and a dealer's totals are added to them by windows over these few sums instead of joins.
Effect: at 1 GB of input CPU 674 -> 367 s, shuffle 2.04 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2732 -> 1096 s, shuffle 12.75 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.02 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 570 -> 705 MB; with hot keys, at 1 GB of input CPU 551 -> 335 s, shuffle 1.88 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.text import NULL_WORDS
@@ -19,10 +19,17 @@ def scheme_uplift(lines: DataFrame) -> DataFrame:
     name = F.lower(F.trim(F.translate("scheme_name", "\u00a0", " ")))
     scheme = F.when(~name.isin(*NULL_WORDS, "none"), name)
     parts = lines.groupBy("dealer_id", "posting_month", scheme.alias("scheme_name")).agg(F.coalesce(F.sum("net_amount"), F.lit(0.0)).alias("net"))
-    months = parts.groupBy("dealer_id", "posting_month").agg(F.sum("net").alias("net"))
-    whole = months.groupBy("dealer_id").agg(F.count(F.lit(1)).alias("months"), F.sum("net").alias("total"))
-    with_it = parts.where("scheme_name is not null").drop("net").join(months, ["dealer_id", "posting_month"])
-    each = with_it.groupBy("scheme_name", "dealer_id").agg(F.count(F.lit(1)).alias("some"), F.sum("net").alias("part")).join(whole, "dealer_id")
+    # the parts of a month are few, however many lines it has, so they can meet in one place
+    month = Window.partitionBy("dealer_id", "posting_month").orderBy("scheme_name")
+    whole = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    months = parts.select("*", F.sum("net").over(whole).alias("month_net"), (F.row_number().over(month) == 1).alias("first"))
+    # rows without a month count in a dealer's total, but as no scheme's month
+    known = F.col("dealer_id").isNotNull() & F.col("posting_month").isNotNull()
+    each = months.groupBy("dealer_id", "scheme_name").agg(
+        F.count_if(known).alias("some"), F.sum(F.when(known, F.col("month_net"))).alias("part"),
+        F.count_if("first").alias("begun"), F.sum(F.when(F.col("first"), F.col("month_net"))).alias("begun_net"))
+    dealer = Window.partitionBy("dealer_id")
+    each = each.select("*", F.sum("begun").over(dealer).alias("months"), F.sum("begun_net").over(dealer).alias("total")).where("scheme_name is not null and some > 0")
     both = F.col("months") > F.col("some")
     means = each.groupBy("scheme_name").agg(
         F.count_if(both).alias("dealers"), F.avg(F.when(both, F.col("part") / F.col("some"))).alias("mean_with"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import events
 from lapsewatch.operators.labels import prediction_labels
 from lapsewatch.operators.network import distributors
+from lapsewatch.operators.schemes import scheme_uplift
 from lapsewatch.plans.monitoring import readiness
 from lapsewatch.plans.roles import role_features
 
@@ -67,3 +68,19 @@ def test_readiness_names_what_fails(spark):
     assert {r["verdict"] for r in few.values()} == {"usable_with_warnings"}
     assert [c for c, r in few.items() if not r["passed"]] == ["dealers_for_window_choice"]
     assert few["churn_rate"]["value"] == 0.25
+
+
+SCHEME_LINES = [
+    (1, "2024-01", "Festival offer", 10.0), (1, "2024-01", "NA", 5.0), (1, "2024-02", None, 7.0), (1, "2024-03", " FESTIVAL\u00a0offer", None),
+    (1, None, "festival offer", 4.0), (1, None, "never dated", 0.0), (2, "2024-01", "festival offer", 90.0), (2, "2024-01", "slab", 10.0), (None, "2024-01", "slab", 3.0),
+]
+
+
+def test_lines_without_a_month_count_as_a_month_without_scheme(spark):
+    lines = spark.createDataFrame(SCHEME_LINES, "dealer_id long, posting_month string, scheme_name string, net_amount double")
+    assert sorted(map(tuple, scheme_uplift(lines).collect())) == [("festival offer", 1, 7.5, 5.5, 2.0), ("slab", 0, None, None, None)]
+
+
+def test_months_with_and_without_a_scheme_come_from_one_pass(spark):
+    lines = spark.createDataFrame(SCHEME_LINES, "dealer_id long, posting_month string, scheme_name string, net_amount double")
+    assert scheme_uplift(lines)._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
